@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,12 +31,15 @@ def build_session(app: str = "marketfold", master: str | None = None, **conf: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that must cut lineage or land intermediate tables write below it. The
-    cluster sets it; the job fails rather than fall back to a local folder.
+    Jobs that must cut lineage or land intermediate tables write below it. A
+    cluster names it; only a local-mode session without one gets a fresh
+    folder of its own, and a cluster session without one fails.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for this job")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for this job")
+        root = tempfile.mkdtemp(prefix="marketfold-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
