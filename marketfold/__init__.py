@@ -17,3 +17,11 @@ Layout:
 """
 
 __all__ = ["constants", "schemas"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run in Python workers (pandas UDFs, the
+# allocation solver) travel by value, so executors need no installed copy.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

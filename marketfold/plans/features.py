@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketfold.constants import ASSET_CLASS_FUNDS, BENCHMARK, FEATURES, FUNDS, LABEL, MIN_TRAIN_ROWS
 from marketfold.operators.rolling import forward_vol, momentum, trailing_vol
+from marketfold.session import materialize
 from marketfold.plans.curate import FACT_ASSET_CLASS_CTE, FACT_BENCHMARK_CTE, load_fact_asset_class, load_fact_benchmark
 
 PANEL_COLUMNS = ("ticker", "price_date", "daily_return")
@@ -247,8 +248,8 @@ class FeatureSet:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.panel = return_panel(load_fact_asset_class(spark, root), load_fact_benchmark(spark, root))
-        self.features = rolling_features(self.panel)
+        self.panel = materialize(return_panel(load_fact_asset_class(spark, root), load_fact_benchmark(spark, root)))
+        self.features = materialize(rolling_features(self.panel))
         self.training = training_table(self.features)
 
     def window(self) -> DataFrame:
