@@ -1,0 +1,118 @@
+"""Gradient-boosted regression trees for one walk-forward fold.
+
+The walk-forward forecast refits a model at every rebalance date on the rows
+before it. Each fold is one ``applyInPandas`` group, so the folds train in
+parallel across executors. Within a fold this is plain squared-error boosting
+on quantile-binned features: depth-limited trees grown level by level from
+per-bin gradient sums, with row and feature sampling and shrinkage.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+N_BINS = 64
+L2 = 1.0
+
+
+@dataclass
+class Tree:
+    feature: np.ndarray  # split feature per internal node (-1 for leaves)
+    threshold: np.ndarray  # bin index: go left when bin <= threshold
+    value: np.ndarray  # leaf values, indexed by node id
+
+
+def _bin_edges(x: np.ndarray) -> list[np.ndarray]:
+    qs = np.linspace(0, 1, N_BINS + 1)[1:-1]
+    return [np.unique(np.quantile(x[:, j], qs)) for j in range(x.shape[1])]
+
+
+def _binned(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    return np.stack([np.searchsorted(e, x[:, j], side="left") for j, e in enumerate(edges)], axis=1)
+
+
+def _grow(bins: np.ndarray, grad: np.ndarray, feats: np.ndarray, depth: int, lr: float) -> Tree:
+    n_nodes = 2 ** (depth + 1) - 1
+    feature = np.full(n_nodes, -1)
+    threshold = np.zeros(n_nodes, dtype=int)
+    node = np.zeros(len(grad), dtype=int)
+    for level in range(depth):
+        first = 2**level - 1
+        width = 2**level
+        local = node - first
+        best_gain = np.zeros(width)
+        best_f = np.full(width, -1)
+        best_t = np.zeros(width, dtype=int)
+        g_tot = np.bincount(local, weights=grad, minlength=width)
+        n_tot = np.bincount(local, minlength=width).astype(float)
+        parent = g_tot**2 / (n_tot + L2)
+        for j in feats:
+            key = local * N_BINS + bins[:, j]
+            g_hist = np.bincount(key, weights=grad, minlength=width * N_BINS).reshape(width, N_BINS)
+            n_hist = np.bincount(key, minlength=width * N_BINS).reshape(width, N_BINS).astype(float)
+            g_left = np.cumsum(g_hist, axis=1)[:, :-1]
+            n_left = np.cumsum(n_hist, axis=1)[:, :-1]
+            g_right = g_tot[:, None] - g_left
+            n_right = n_tot[:, None] - n_left
+            gain = g_left**2 / (n_left + L2) + g_right**2 / (n_right + L2) - parent[:, None]
+            gain[(n_left == 0) | (n_right == 0)] = 0.0
+            t = np.argmax(gain, axis=1)
+            g = gain[np.arange(width), t]
+            better = g > best_gain + 1e-15
+            best_gain[better] = g[better]
+            best_f[better] = j
+            best_t[better] = t[better]
+        ids = first + np.arange(width)
+        feature[ids] = best_f
+        threshold[ids] = best_t
+        # A node without a useful split sends all its rows to its left child.
+        split = best_f[local] >= 0
+        go_right = split & (bins[np.arange(len(grad)), np.maximum(best_f[local], 0)] > best_t[local])
+        node = 2 * node + 1 + go_right
+    g_leaf = np.bincount(node, weights=grad, minlength=n_nodes)
+    n_leaf = np.bincount(node, minlength=n_nodes).astype(float)
+    value = -lr * g_leaf / (n_leaf + L2)
+    return Tree(feature, threshold, value)
+
+
+def _apply(tree: Tree, bins: np.ndarray, depth: int) -> np.ndarray:
+    node = np.zeros(len(bins), dtype=int)
+    rows = np.arange(len(bins))
+    for _ in range(depth):
+        f = tree.feature[node]
+        right = (f >= 0) & (bins[rows, np.maximum(f, 0)] > tree.threshold[node])
+        node = 2 * node + 1 + right
+    return tree.value[node]
+
+
+def fit_predict(
+    x_train: np.ndarray,
+    y_train: np.ndarray,
+    x_new: np.ndarray,
+    n_trees: int = 300,
+    depth: int = 4,
+    learning_rate: float = 0.03,
+    subsample: float = 0.8,
+    colsample: float = 0.8,
+    seed: int = 42,
+) -> np.ndarray:
+    """Fit boosted trees on (x_train, y_train) and predict x_new."""
+    rng = np.random.default_rng(seed)
+    edges = _bin_edges(x_train)
+    b_train = _binned(x_train, edges)
+    b_new = _binned(x_new, edges)
+    base = float(np.mean(y_train))
+    pred = np.full(len(y_train), base)
+    out = np.full(len(x_new), base)
+    n, p = x_train.shape
+    n_rows = max(1, int(round(subsample * n)))
+    n_cols = max(1, int(round(colsample * p)))
+    for _ in range(n_trees):
+        rows = rng.choice(n, n_rows, replace=False)
+        feats = np.sort(rng.choice(p, n_cols, replace=False))
+        tree = _grow(b_train[rows], pred[rows] - y_train[rows], feats, depth, learning_rate)
+        pred += _apply(tree, b_train, depth)
+        out += _apply(tree, b_new, depth)
+    return out
