@@ -38,7 +38,7 @@ def solve_min_variance(cov: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.nd
     scale = float(np.mean(np.abs(np.diag(cov)))) or 1.0
     s = cov / scale
     states = _CACHE.setdefault(n, _assignments(n))
-    best, best_obj = None, np.inf
+    best = None
     for st in states:
         free = st == 0
         w = np.where(st == 1, lo, np.where(st == 2, hi, 0.0))
@@ -56,8 +56,11 @@ def solve_min_variance(cov: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.nd
             b = np.zeros(k + 1)
             b[:k] = -2 * s[np.ix_(free, ~free)] @ w[~free]
             b[k] = budget
-            sol, *_ = np.linalg.lstsq(a, b, rcond=None)
-            if np.max(np.abs(a @ sol - b)) > 1e-7:
+            try:
+                sol = np.linalg.solve(a, b)
+            except np.linalg.LinAlgError:
+                sol, *_ = np.linalg.lstsq(a, b, rcond=None)
+            if not np.all(np.isfinite(sol)) or np.max(np.abs(a @ sol - b)) > 1e-7:
                 continue
             wf = sol[:k]
             if np.any(wf < lo[free] - 1e-9) or np.any(wf > hi[free] + 1e-9):
@@ -77,9 +80,9 @@ def solve_min_variance(cov: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.nd
                 continue
             if at_hi.any() and np.any(g[at_hi] - mu_lo > 1e-7):
                 continue
-        obj = float(w @ s @ w)
-        if obj < best_obj - 1e-12:
-            best, best_obj = w, obj
+        # On a convex problem every KKT point is a global minimum.
+        best = w
+        break
     if best is None:
         return None
     w = np.clip(best, 0.0, None)

@@ -125,7 +125,10 @@ def walk_forward_forecast(training: DataFrame, features: DataFrame, coverage: Da
         .withColumn("rebal_date", F.col("price_date"))
         .withColumn("role", F.lit("score"))
     )
-    stacked = train.unionByName(score)
+    # One fold is one model fit: spread folds over explicit partitions, which
+    # adaptive execution does not coalesce into a single task.
+    parts = max(1, training.sparkSession.sparkContext.defaultParallelism * 2)
+    stacked = train.unionByName(score).repartition(parts, "rebal_date")
     return stacked.groupBy("rebal_date").applyInPandas(_fit_fold, _fold_schema())
 
 

@@ -176,7 +176,10 @@ def min_variance_weights(problems: DataFrame, assets: tuple[str, ...] = FUNDS) -
         by_asset("min_weight").alias("lo"),
         by_asset("max_weight").alias("hi"),
     )
-    solved = one.mapInPandas(
+    # Problems are few rows but heavy to solve: spread them over explicit
+    # partitions, which adaptive execution does not coalesce into one task.
+    parts = max(1, problems.sparkSession.sparkContext.defaultParallelism * 2)
+    solved = one.repartition(parts, "rebal_date", "tier_key").mapInPandas(
         solve_batches, "rebal_date date, tier_key int, tier_name string, weights array<double>, status string"
     )
     tick = F.array(*[F.lit(a) for a in assets])
