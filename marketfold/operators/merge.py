@@ -48,8 +48,10 @@ def dedupe_by_priority(bars: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Keep one row per (ticker, price_date).
 
     Tie order: lowest priority, then greatest ingestion_date, then greatest
-    run_id, then greatest close, then greatest volume, nulls last. Struct
-    comparison puts nulls first, so the maximum prefers present values.
+    run_id, then greatest close, then greatest volume, nulls last; rows still
+    tied are decided by the greatest open, high, low (and adj_close), so the
+    result never depends on arrival order. Struct comparison puts nulls
+    first, so the maximum prefers present values.
     """
     values = list(BAR_VALUES) + list(extra)
     winner = F.max(

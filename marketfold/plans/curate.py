@@ -246,7 +246,8 @@ def _merge_sql(name: str, union: str, total_return: bool = False, year: bool = F
 {name}_one AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, price_date ORDER BY priority,
-      ingestion_date DESC, run_id DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+      ingestion_date DESC, run_id DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST,
+      open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, adj_close DESC NULLS LAST) AS rn
     FROM {name}_src) WHERE rn = 1),
 {name} AS (
   SELECT ticker, price_date, CAST(strftime(price_date, '%Y%m%d') AS INTEGER) AS date_key,
