@@ -538,3 +538,35 @@ SELECT t.file_name, trim(split_part(t.line, ',', 1)) AS date,
   regexp_extract(t.file_name, 'ingestion_date=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS ingestion_date
 FROM t JOIN s USING (file_name) LEFT JOIN e USING (file_name)
 WHERE t.is_data AND t.line_no >= s.start AND (e.stop IS NULL OR t.line_no < e.stop)"""
+
+_CELL_STRIP = r"regexp_replace({0}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+VENDOR_BARS_CTE = (
+    VENDOR_CTE
+    + r""",
+vlines AS (SELECT v.file_path, v.line_no, v.line, m.ticker FROM vendor_files v JOIN matched m USING (file_path)),
+vheader AS (
+  SELECT file_path,
+    list_transform(string_split(line, ','), lambda x: upper(regexp_replace(regexp_replace(x, '[<>]', '', 'g'),
+      '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))) AS names
+  FROM vlines WHERE line_no = 1),
+vpos AS (
+  SELECT file_path, coalesce(list_position(names, 'DATE'), 0) AS p_date, coalesce(list_position(names, 'OPEN'), 0) AS p_open,
+    coalesce(list_position(names, 'HIGH'), 0) AS p_high, coalesce(list_position(names, 'LOW'), 0) AS p_low,
+    coalesce(list_position(names, 'CLOSE'), 0) AS p_close, coalesce(list_position(names, 'VOL'), 0) AS p_vol
+  FROM vheader),
+vok AS (SELECT * FROM vpos WHERE p_date > 0 AND p_open > 0 AND p_high > 0 AND p_low > 0 AND p_close > 0 AND p_vol > 0),
+vendor_bars AS (
+  SELECT l.ticker,
+    CAST(try_strptime(""" + _CELL_STRIP.format("string_split(l.line, ',')[o.p_date]") + r""", '%Y%m%d') AS TIMESTAMP) AS date,
+    TRY_CAST(""" + _CELL_STRIP.format("string_split(l.line, ',')[o.p_open]") + r""" AS DOUBLE) AS open,
+    TRY_CAST(""" + _CELL_STRIP.format("string_split(l.line, ',')[o.p_high]") + r""" AS DOUBLE) AS high,
+    TRY_CAST(""" + _CELL_STRIP.format("string_split(l.line, ',')[o.p_low]") + r""" AS DOUBLE) AS low,
+    TRY_CAST(""" + _CELL_STRIP.format("string_split(l.line, ',')[o.p_close]") + r""" AS DOUBLE) AS close,
+    TRY_CAST(""" + _CELL_STRIP.format("string_split(l.line, ',')[o.p_vol]") + r""" AS DOUBLE) AS volume
+  FROM vlines l JOIN vok o USING (file_path)
+  WHERE l.line_no > 1 AND """ + _CELL_STRIP.format("l.line") + " <> '')"
+)
+INGEST_VENDOR_HISTORY_SQL = f"WITH {VENDOR_BARS_CTE} SELECT * FROM vendor_bars"
+MISSING_SYMBOLS_SQL = f"""WITH {VENDOR_BARS_CTE}
+SELECT u.ticker, CASE WHEN u.ticker IN (SELECT ticker FROM matched) THEN 'no_bars' ELSE 'no_file' END AS reason
+FROM universe u WHERE u.ticker NOT IN (SELECT DISTINCT ticker FROM vendor_bars)"""
