@@ -429,3 +429,19 @@ WALK_FORWARD_FOLDS_SQL = f"WITH {FEATURES_CTE} SELECT * FROM walk_forward_folds"
 FORECAST_COVERAGE_SQL = f"WITH {FEATURES_CTE} SELECT * FROM forecast_coverage"
 PERSISTENCE_FORECAST_SQL = f"""WITH {FEATURES_CTE}
 SELECT ticker, price_date, target_fwd_vol_30, vol_21 AS forecast, split FROM time_split"""
+LOOKAHEAD_AUDIT_SQL = f"""WITH {FEATURES_CTE},
+pidx AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY price_date) AS i FROM return_panel),
+t AS (SELECT tr.ticker, tr.price_date, tr.vol_21, tr.target_fwd_vol_30, x.i
+  FROM training tr JOIN pidx x ON tr.ticker = x.ticker AND tr.price_date = x.price_date),
+f AS (SELECT t.ticker, t.price_date, min(p.price_date) AS fs, max(p.price_date) AS fe,
+    stddev_samp(p.daily_return) * sqrt(252) AS v, count(*) AS n
+  FROM t JOIN pidx p ON p.ticker = t.ticker AND p.i BETWEEN t.i - 20 AND t.i GROUP BY t.ticker, t.price_date),
+l AS (SELECT t.ticker, t.price_date, min(p.price_date) AS ls, max(p.price_date) AS le,
+    stddev_samp(p.daily_return) * sqrt(252) AS v, count(*) AS n
+  FROM t JOIN pidx p ON p.ticker = t.ticker AND p.i BETWEEN t.i + 1 AND t.i + 30 GROUP BY t.ticker, t.price_date)
+SELECT t.ticker, t.price_date, f.fs AS feature_start, f.fe AS feature_end, l.ls AS label_start, l.le AS label_end,
+  abs(f.v - t.vol_21) AS vol_21_diff, abs(l.v - t.target_fwd_vol_30) AS label_diff,
+  coalesce(l.ls > f.fe AND f.n = 21 AND l.n = 30
+    AND abs(f.v - t.vol_21) <= 1e-12 * greatest(1.0, abs(t.vol_21))
+    AND abs(l.v - t.target_fwd_vol_30) <= 1e-12 * greatest(1.0, abs(t.target_fwd_vol_30)), false) AS passed
+FROM t JOIN f USING (ticker, price_date) JOIN l USING (ticker, price_date)"""

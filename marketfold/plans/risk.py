@@ -273,3 +273,52 @@ def build_weight_bound_violations(spark: SparkSession, root: str) -> DataFrame:
     """Solved and failed counts and bound violations per tier."""
     rm = RiskModel(spark, root)
     return weight_bound_violations(rm.weights(), rm.tiers)
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB)
+
+
+def _risk_sql() -> tuple[str, str]:
+    from marketfold.plans.features import FEATURES_CTE
+
+    funds = ", ".join(f"'{a}'" for a in FUNDS)
+    long_rows = " UNION ALL ".join(
+        f"SELECT rebal_date, idx, '{a}' AS ticker, {a} AS x FROM win" for a in FUNDS
+    )
+    cte = f"""{FEATURES_CTE},
+wide_idx AS (SELECT *, row_number() OVER (ORDER BY price_date) AS idx FROM returns_wide),
+usable AS (SELECT rebal_date FROM forecast_coverage WHERE status = 'usable'),
+at_k AS (SELECT u.rebal_date, w.idx AS k FROM usable u JOIN wide_idx w ON w.price_date = u.rebal_date WHERE w.idx >= 126),
+win AS (SELECT a.rebal_date, w.* FROM at_k a JOIN wide_idx w ON w.idx BETWEEN a.k - 125 AND a.k),
+wlong AS ({long_rows}),
+wstats AS (SELECT rebal_date, ticker, count(x) AS n, avg(x) AS mu, stddev_pop(x) AS sd FROM wlong GROUP BY rebal_date, ticker),
+valid AS (SELECT rebal_date FROM wstats GROUP BY rebal_date HAVING count(*) FILTER (WHERE n = 126 AND sd > 0) = 5),
+z AS (SELECT l.rebal_date, l.idx, l.ticker, (l.x - s.mu) / s.sd AS z
+  FROM wlong l JOIN wstats s USING (rebal_date, ticker) JOIN valid v USING (rebal_date)),
+pairs AS (SELECT a.rebal_date, a.ticker AS ticker_i, b.ticker AS ticker_j, avg(a.z * b.z) AS s,
+    avg(a.z * a.z * b.z * b.z) AS q
+  FROM z a JOIN z b ON a.rebal_date = b.rebal_date AND a.idx = b.idx GROUP BY a.rebal_date, a.ticker, b.ticker),
+lw AS (SELECT rebal_date, sum(power(s - CASE WHEN ticker_i = ticker_j THEN 1 ELSE 0 END, 2)) AS d2,
+    sum(q - s * s) / 126 AS b2 FROM pairs GROUP BY rebal_date),
+shrunk_correlation AS (
+  SELECT p.rebal_date, p.ticker_i, p.ticker_j,
+    (1 - lam.l) * p.s + lam.l * CASE WHEN p.ticker_i = p.ticker_j THEN 1 ELSE 0 END AS corr, lam.l AS lambda
+  FROM pairs p JOIN (SELECT rebal_date, CASE WHEN d2 = 0 THEN 0 ELSE least(b2, d2) / d2 END AS l FROM lw) lam
+    USING (rebal_date)),
+pvols AS (SELECT r.price_date AS rebal_date, r.ticker, r.vol_21 AS vol FROM rolling_features r
+  WHERE r.ticker IN ({funds}) AND r.vol_21 IS NOT NULL
+    AND r.price_date IN (SELECT DISTINCT rebal_date FROM shrunk_correlation)),
+full_vols AS (SELECT * FROM pvols WHERE rebal_date IN
+  (SELECT rebal_date FROM pvols GROUP BY rebal_date HAVING count(DISTINCT ticker) = 5)),
+covariance_matrices AS (
+  SELECT c.rebal_date, c.ticker_i, c.ticker_j, vi.vol * c.corr * vj.vol AS cov
+  FROM shrunk_correlation c JOIN full_vols vi ON vi.rebal_date = c.rebal_date AND vi.ticker = c.ticker_i
+    JOIN full_vols vj ON vj.rebal_date = c.rebal_date AND vj.ticker = c.ticker_j)"""
+    return (
+        f"WITH {cte} SELECT * FROM shrunk_correlation",
+        f"WITH {cte} SELECT * FROM covariance_matrices",
+    )
+
+
+SHRUNK_CORRELATION_SQL, COVARIANCE_MATRICES_SQL = _risk_sql()
