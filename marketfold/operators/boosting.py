@@ -38,38 +38,38 @@ def _grow(bins: np.ndarray, grad: np.ndarray, feats: np.ndarray, depth: int, lr:
     feature = np.full(n_nodes, -1)
     threshold = np.zeros(n_nodes, dtype=int)
     node = np.zeros(len(grad), dtype=int)
+    rows = np.arange(len(grad))
+    k = len(feats)
+    sub = bins[:, feats]
     for level in range(depth):
         first = 2**level - 1
         width = 2**level
         local = node - first
-        best_gain = np.zeros(width)
-        best_f = np.full(width, -1)
-        best_t = np.zeros(width, dtype=int)
         g_tot = np.bincount(local, weights=grad, minlength=width)
         n_tot = np.bincount(local, minlength=width).astype(float)
         parent = g_tot**2 / (n_tot + L2)
-        for j in feats:
-            key = local * N_BINS + bins[:, j]
-            g_hist = np.bincount(key, weights=grad, minlength=width * N_BINS).reshape(width, N_BINS)
-            n_hist = np.bincount(key, minlength=width * N_BINS).reshape(width, N_BINS).astype(float)
-            g_left = np.cumsum(g_hist, axis=1)[:, :-1]
-            n_left = np.cumsum(n_hist, axis=1)[:, :-1]
-            g_right = g_tot[:, None] - g_left
-            n_right = n_tot[:, None] - n_left
-            gain = g_left**2 / (n_left + L2) + g_right**2 / (n_right + L2) - parent[:, None]
-            gain[(n_left == 0) | (n_right == 0)] = 0.0
-            t = np.argmax(gain, axis=1)
-            g = gain[np.arange(width), t]
-            better = g > best_gain + 1e-15
-            best_gain[better] = g[better]
-            best_f[better] = j
-            best_t[better] = t[better]
+        # One histogram of gradient sums and counts per (feature, node, bin).
+        key = ((np.arange(k)[None, :] * width + local[:, None]) * N_BINS + sub).ravel()
+        size = k * width * N_BINS
+        g_hist = np.bincount(key, weights=np.repeat(grad, k), minlength=size).reshape(k, width, N_BINS)
+        n_hist = np.bincount(key, minlength=size).reshape(k, width, N_BINS).astype(float)
+        g_left = np.cumsum(g_hist, axis=2)[:, :, :-1]
+        n_left = np.cumsum(n_hist, axis=2)[:, :, :-1]
+        g_right = g_tot[None, :, None] - g_left
+        n_right = n_tot[None, :, None] - n_left
+        gain = g_left**2 / (n_left + L2) + g_right**2 / (n_right + L2) - parent[None, :, None]
+        gain[(n_left == 0) | (n_right == 0)] = 0.0
+        flat = gain.transpose(1, 0, 2).reshape(width, -1)
+        best = np.argmax(flat, axis=1)
+        best_gain = flat[np.arange(width), best]
+        best_f = np.where(best_gain > 1e-15, feats[best // (N_BINS - 1)], -1)
+        best_t = best % (N_BINS - 1)
         ids = first + np.arange(width)
         feature[ids] = best_f
         threshold[ids] = best_t
         # A node without a useful split sends all its rows to its left child.
         split = best_f[local] >= 0
-        go_right = split & (bins[np.arange(len(grad)), np.maximum(best_f[local], 0)] > best_t[local])
+        go_right = split & (bins[rows, np.maximum(best_f[local], 0)] > best_t[local])
         node = 2 * node + 1 + go_right
     g_leaf = np.bincount(node, weights=grad, minlength=n_nodes)
     n_leaf = np.bincount(node, minlength=n_nodes).astype(float)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketfold.constants import ASSET_CLASS_FUNDS, BENCHMARK, RISK_TIERS
 from marketfold.functions import canonical_ticker, date_key
 from marketfold.operators.merge import merge_bars, tag_source
+from marketfold.plans.publish import publish
 from marketfold.sources.raw import read_table
 
 
@@ -197,28 +198,28 @@ def load_dim_security(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_fact_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Merged daily stock prices with returns, one row per ticker and day."""
-    return load_fact_prices(spark, root)
+    """Merged daily stock prices with returns, published partitioned by year."""
+    return publish(load_fact_prices(spark, root), "fact_prices", partition_by=("year",))
 
 
 def build_fact_benchmark(spark: SparkSession, root: str) -> DataFrame:
-    """Merged daily benchmark prices with price returns."""
-    return load_fact_benchmark(spark, root)
+    """Merged daily benchmark prices with price returns, published."""
+    return publish(load_fact_benchmark(spark, root), "fact_benchmark")
 
 
 def build_fact_asset_class(spark: SparkSession, root: str) -> DataFrame:
-    """Merged daily fund prices with total returns on adjusted close."""
-    return load_fact_asset_class(spark, root)
+    """Merged daily fund prices with total returns on adjusted close, published."""
+    return publish(load_fact_asset_class(spark, root), "fact_asset_class")
 
 
 def build_dim_security(spark: SparkSession, root: str) -> DataFrame:
-    """One security dimension row per latest constituent."""
-    return load_dim_security(spark, root)
+    """One security dimension row per latest constituent, published."""
+    return publish(load_dim_security(spark, root), "dim_security")
 
 
 def build_fact_factor_returns(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly factor returns from the latest factor snapshot."""
-    return fact_factor_returns(read_table(spark, root, "factor_rows"))
+    """Monthly factor returns from the latest factor snapshot, published."""
+    return publish(fact_factor_returns(read_table(spark, root, "factor_rows")), "fact_factor_returns")
 
 
 # --------------------------------------------------------------------------

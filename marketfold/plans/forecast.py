@@ -22,6 +22,7 @@ from marketfold.operators.boosting import fit_predict
 from marketfold.plans.backtest import Backtest, performance_metrics
 from marketfold.plans.features import features_complete
 from marketfold.plans.profiles import load_user_profiles
+from marketfold.plans.publish import publish
 from marketfold.plans.risk import RiskModel, complete_vols, covariance
 from marketfold.session import materialize
 
@@ -324,18 +325,25 @@ def build_hybrid_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_fact_tier_weights(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly target weights of the five tiers from hybrid forecasts."""
-    return fact_tier_weights(spark, root)
+    """Monthly target weights of the five tiers from hybrid forecasts, published.
+
+    Failed solves are reported on stdout and left out of the table.
+    """
+    w = tier_weights(spark, root)
+    failed = w.where(F.col("status") != "optimal").select("rebal_date", "tier_name").distinct().collect()
+    if failed:
+        print(f"warning: {len(failed)} allocation problems failed and are left out")
+    return publish(fact_tier_weights(spark, root), "fact_tier_weights")
 
 
 def build_fact_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Daily net return, equity and drawdown of each tier and the benchmark."""
-    return fact_backtest(spark, root)
+    """Daily net return, equity and drawdown of each tier and the benchmark, published."""
+    return publish(fact_backtest(spark, root), "fact_backtest")
 
 
 def build_fact_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Net and gross performance metrics with cost drag."""
-    return ml_backtest(spark, root).metrics()
+    """Net and gross performance metrics with cost drag, published."""
+    return publish(ml_backtest(spark, root).metrics(), "fact_metrics")
 
 
 def build_growth_vs_benchmark(spark: SparkSession, root: str) -> DataFrame:

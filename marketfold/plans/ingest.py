@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketfold.constants import FUNDS
 from marketfold.functions import file_stem, match_key, strip_space
 from marketfold.plans.curate import accepted_fundamentals, conform_constituents, latest_snapshot
+from marketfold.plans.publish import land, reject_list
 from marketfold.session import scratch_path
 from marketfold.sources.landing import register_raw, write_snapshot
 from marketfold.sources.raw import read_table
@@ -308,18 +309,21 @@ def build_ticker_match_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_ingest_constituents(spark: SparkSession, root: str) -> DataFrame:
-    """Constituent snapshots with canonical tickers, as landed in the raw area."""
-    return conform_constituents(read_table(spark, root, "constituents"))
+    """Constituent snapshots with canonical tickers, landed in the raw area."""
+    return land(conform_constituents(read_table(spark, root, "constituents")), "constituents")
 
 
 def build_ingest_fundamentals(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted fundamentals records, as landed per snapshot."""
-    return accepted_fundamentals(read_table(spark, root, "fundamentals"))
+    """Accepted fundamentals records landed per snapshot; rejects listed apart."""
+    fundamentals = read_table(spark, root, "fundamentals")
+    reject_list(rejected_fundamentals(fundamentals), "fundamentals", ["ingestion_date"], ["ticker"])
+    return land(accepted_fundamentals(fundamentals), "fundamentals")
 
 
 def build_rejected_fundamentals(spark: SparkSession, root: str) -> DataFrame:
-    """Fundamentals records rejected for lacking a quote type."""
-    return rejected_fundamentals(read_table(spark, root, "fundamentals"))
+    """Fundamentals records rejected for lacking a quote type, listed per snapshot."""
+    rejects = rejected_fundamentals(read_table(spark, root, "fundamentals"))
+    return reject_list(rejects, "fundamentals", ["ingestion_date"], ["ticker"])
 
 
 def build_shifted_fundamental_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -350,9 +354,10 @@ def build_ingest_vendor_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_missing_symbols(spark: SparkSession, root: str) -> DataFrame:
-    """Universe tickers without a vendor file or without usable bars."""
+    """Universe tickers without a vendor file or without usable bars, listed apart."""
     archive = VendorArchive(spark, root)
-    return missing_symbols(archive.universe, archive.matched, archive.bars())
+    missing = missing_symbols(archive.universe, archive.matched, archive.bars())
+    return reject_list(missing, "vendor_missing", [], ["ticker", "reason"])
 
 
 def convert_vendor_to_parquet(spark: SparkSession, archive: VendorArchive, path: str) -> DataFrame:
@@ -428,8 +433,9 @@ def build_nightly_lookback_slice(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_nightly_rejected_tickers(spark: SparkSession, root: str) -> DataFrame:
-    """Universe tickers each nightly run returned no bars for."""
-    return nightly_rejected_tickers(read_table(spark, root, "nightly_bars"), read_table(spark, root, "constituents"))
+    """Universe tickers each nightly run returned no bars for, listed per run."""
+    rejects = nightly_rejected_tickers(read_table(spark, root, "nightly_bars"), read_table(spark, root, "constituents"))
+    return reject_list(rejects, "nightly", ["run_id"], ["ticker"])
 
 
 # --------------------------------------------------------------------------

@@ -20,6 +20,7 @@ from marketfold.constants import (
     REACTION_POINTS,
     TIER_NAMES,
 )
+from marketfold.plans.publish import publish, reject_list
 from marketfold.sources.raw import read_table
 
 ANSWER_COLUMNS = (
@@ -150,8 +151,13 @@ def build_safety_gates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dim_user_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Investor profile dimension of every scored questionnaire."""
-    return load_user_profiles(spark, root)
+    """Investor profile dimension of every scored questionnaire, published.
+
+    Questionnaires that cannot be scored go to a quarantine list instead.
+    """
+    answers = read_table(spark, root, "investor_answers")
+    reject_list(quarantined_answers(answers).select("persona_id", "reason"), "investor_answers", [], ["persona_id", "reason"])
+    return publish(user_profiles(answers), "dim_user_profile")
 
 
 # --------------------------------------------------------------------------
