@@ -29,12 +29,24 @@ from marketfold.session import materialize
 GBT_PARAMS = dict(maxIter=300, maxDepth=4, stepSize=0.03, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42)
 
 
-def fit_pooled_model(split: DataFrame):
-    """Pooled boosted-tree regressor of the forward volatility on the 'train' rows."""
+def fit_pooled_model(split: DataFrame, rows_per_partition: int = 100_000):
+    """Pooled boosted-tree regressor of the forward volatility on the 'train' rows.
+
+    Boosting passes over its input once per tree, so the assembled rows are
+    cached, in as many partitions as their count calls for: many small
+    partitions only add scheduling work to each of the 300 passes.
+    """
     train = split.where(F.col("split") == "train")
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(train)
-    gbt = GBTRegressor(labelCol=LABEL, featuresCol="features", lossType="squared", **GBT_PARAMS)
-    return gbt.fit(assembled.select("features", LABEL))
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(train).select("features", LABEL)
+    n = assembled.count()
+    sc = split.sparkSession.sparkContext
+    parts = min(sc.defaultParallelism, max(2, -(-n // rows_per_partition)))
+    data = assembled.repartition(parts).cache()
+    try:
+        gbt = GBTRegressor(labelCol=LABEL, featuresCol="features", lossType="squared", **GBT_PARAMS)
+        return gbt.fit(data)
+    finally:
+        data.unpersist()
 
 
 def score_test(model, split: DataFrame) -> DataFrame:

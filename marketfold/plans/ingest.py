@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketfold.constants import FUNDS
 from marketfold.functions import file_stem, match_key, strip_space
 from marketfold.plans.curate import accepted_fundamentals, conform_constituents, latest_snapshot
-from marketfold.plans.publish import land, reject_list
+from marketfold.plans.publish import land, reject_list, table_location
 from marketfold.session import scratch_path
 from marketfold.sources.landing import register_raw, write_snapshot
 from marketfold.sources.raw import read_table
@@ -412,14 +412,15 @@ def promote_history_snapshot(
             print(f"warning: snapshot {snapshot} of history_bars has {problems}")
     write_snapshot(rows, raw_path)
     if table:
-        register_raw(spark, table, raw_path, rows.drop("ingestion_date").schema.toDDL(), ("ingestion_date",))
+        register_raw(spark, table, raw_path, rows.schema.toDDL(), ("ingestion_date",))
     return spark.read.schema(rows.schema).parquet(raw_path).where(F.col("ingestion_date") == snapshot)
 
 
 def build_promote_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Latest bulk-history snapshot, profiled and copied into a raw area below the checkpoint root."""
+    """Latest bulk-history snapshot, profiled, copied into the raw area and registered."""
     history = read_table(spark, root, "history_bars")
-    return promote_history_snapshot(spark, history, scratch_path(spark, "raw-history"))
+    path = table_location(history, "raw", "history_bars")
+    return promote_history_snapshot(spark, history, path, table="raw_history_bars")
 
 
 def build_nightly_universe(spark: SparkSession, root: str) -> DataFrame:
