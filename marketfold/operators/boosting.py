@@ -33,7 +33,15 @@ def _binned(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.searchsorted(e, x[:, j], side="left") for j, e in enumerate(edges)], axis=1)
 
 
-def _grow(bins: np.ndarray, grad: np.ndarray, feats: np.ndarray, depth: int, lr: float) -> Tree:
+def _grow(
+    bins: np.ndarray, grad: np.ndarray, weight: np.ndarray, feats: np.ndarray, depth: int, lr: float
+) -> tuple[Tree, np.ndarray]:
+    """Grow one tree on the rows with weight 1 (the sample); route every row.
+
+    Rows outside the sample carry zero gradient and zero weight, so they do
+    not shape the tree, but they are routed to their leaf as it grows, which
+    gives the tree's prediction for all training rows at no extra cost.
+    """
     n_nodes = 2 ** (depth + 1) - 1
     feature = np.full(n_nodes, -1)
     threshold = np.zeros(n_nodes, dtype=int)
@@ -46,13 +54,13 @@ def _grow(bins: np.ndarray, grad: np.ndarray, feats: np.ndarray, depth: int, lr:
         width = 2**level
         local = node - first
         g_tot = np.bincount(local, weights=grad, minlength=width)
-        n_tot = np.bincount(local, minlength=width).astype(float)
+        n_tot = np.bincount(local, weights=weight, minlength=width)
         parent = g_tot**2 / (n_tot + L2)
         # One histogram of gradient sums and counts per (feature, node, bin).
         key = ((np.arange(k)[None, :] * width + local[:, None]) * N_BINS + sub).ravel()
         size = k * width * N_BINS
         g_hist = np.bincount(key, weights=np.repeat(grad, k), minlength=size).reshape(k, width, N_BINS)
-        n_hist = np.bincount(key, minlength=size).reshape(k, width, N_BINS).astype(float)
+        n_hist = np.bincount(key, weights=np.repeat(weight, k), minlength=size).reshape(k, width, N_BINS)
         g_left = np.cumsum(g_hist, axis=2)[:, :, :-1]
         n_left = np.cumsum(n_hist, axis=2)[:, :, :-1]
         g_right = g_tot[None, :, None] - g_left
@@ -72,9 +80,9 @@ def _grow(bins: np.ndarray, grad: np.ndarray, feats: np.ndarray, depth: int, lr:
         go_right = split & (bins[rows, np.maximum(best_f[local], 0)] > best_t[local])
         node = 2 * node + 1 + go_right
     g_leaf = np.bincount(node, weights=grad, minlength=n_nodes)
-    n_leaf = np.bincount(node, minlength=n_nodes).astype(float)
+    n_leaf = np.bincount(node, weights=weight, minlength=n_nodes)
     value = -lr * g_leaf / (n_leaf + L2)
-    return Tree(feature, threshold, value)
+    return Tree(feature, threshold, value), node
 
 
 def _apply(tree: Tree, bins: np.ndarray, depth: int) -> np.ndarray:
@@ -107,12 +115,12 @@ def fit_predict(
     pred = np.full(len(y_train), base)
     out = np.full(len(x_new), base)
     n, p = x_train.shape
-    n_rows = max(1, int(round(subsample * n)))
     n_cols = max(1, int(round(colsample * p)))
     for _ in range(n_trees):
-        rows = rng.choice(n, n_rows, replace=False)
+        # Each row enters a tree's sample independently with probability ``subsample``.
+        weight = (rng.random(n) < subsample).astype(float)
         feats = np.sort(rng.choice(p, n_cols, replace=False))
-        tree = _grow(b_train[rows], pred[rows] - y_train[rows], feats, depth, learning_rate)
-        pred += _apply(tree, b_train, depth)
+        tree, leaf = _grow(b_train, (pred - y_train) * weight, weight, feats, depth, learning_rate)
+        pred += tree.value[leaf]
         out += _apply(tree, b_new, depth)
     return out

@@ -109,7 +109,7 @@ def _fold_schema() -> str:
     return "rebal_date date, ticker string, vol_21 double, vol_hat_ml double"
 
 
-def _fit_fold(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _fit_fold(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     train = pdf[pdf["role"] == "train"]
     score = pdf[pdf["role"] == "score"]
     if score.empty or train.empty:
