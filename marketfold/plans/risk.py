@@ -195,6 +195,14 @@ def min_variance_weights(problems: DataFrame, assets: tuple[str, ...] = FUNDS) -
     )
 
 
+def tier_feasibility(tiers: DataFrame) -> DataFrame:
+    """Per tier: the bound sums and whether a fully invested portfolio can meet them."""
+    sums = tiers.groupBy("tier_key", "tier_name").agg(
+        F.sum("min_weight").alias("sum_min"), F.sum("max_weight").alias("sum_max")
+    )
+    return sums.withColumn("feasible", (F.col("sum_min") <= 1 + 1e-12) & (F.col("sum_max") >= 1 - 1e-12))
+
+
 def weight_bound_violations(weights: DataFrame, tiers: DataFrame) -> DataFrame:
     """Solved and failed problems per tier and tickers that ever leave their bounds."""
     problems = weights.groupBy("tier_key", "tier_name", "rebal_date").agg(F.first("status").alias("status"))

@@ -24,10 +24,19 @@ def write_snapshot(
     """Land rows under ``path`` partitioned by snapshot, replacing only the snapshots written."""
     out = df
     if sort_by:
-        out = out.repartition(*partition_by).sortWithinPartitions(*partition_by, *sort_by)
+        # Range partitioning on (snapshot, sort keys) spreads a large snapshot
+        # over many writers, each file holding one sorted key range.
+        keys = [*partition_by, *sort_by]
+        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"')
+        # Raw text is landed exactly: no trimming of leading or trailing spaces.
+        writer = (
+            writer.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
     writer.format(fmt).save(path)
 
 

@@ -363,3 +363,13 @@ def test_risk_tiers_are_feasible(spark):
     t = curate.dim_risk_tier(spark).groupBy("tier_key").agg(F.sum("min_weight").alias("lo"), F.sum("max_weight").alias("hi"))
     for r in t.collect():
         assert r.lo <= 1 <= r.hi
+
+
+def test_tier_feasibility_flags_bad_bounds(spark):
+    tiers = spark.createDataFrame(
+        [(1, "ok", "A", 0.2, 0.6), (1, "ok", "B", 0.2, 0.6), (2, "bad", "A", 0.6, 0.9), (2, "bad", "B", 0.6, 0.9)],
+        "tier_key int, tier_name string, ticker string, min_weight double, max_weight double",
+    )
+    got = {r.tier_name: r.feasible for r in risk.tier_feasibility(tiers).collect()}
+    assert got == {"ok": True, "bad": False}
+    assert all(r.feasible for r in risk.tier_feasibility(curate.dim_risk_tier(spark)).collect())

@@ -82,3 +82,22 @@ def test_rejects_written_only_when_present(spark, scratch):
     some = spark.createDataFrame([("ABC", "2024-01-01")], "ticker string, ingestion_date string")
     assert write_rejects(some, path, ["ingestion_date"], ["ticker"]) is True
     assert spark.read.text(path).count() == 1
+
+
+def test_csv_snapshot_round_trip(spark, scratch):
+    from marketfold.sources.raw import read_constituents_csv
+
+    path = os.path.join(scratch, "constituents_csv")
+    # made-up constituent rows with a comma, quotes, non-ASCII letters and a no-break space
+    rows = [
+        ("ABCD.B", 'Made-up "Quoted", Inc.', "Industrials", None, "2024-09-16"),
+        (" EFGH ", "Société Fictive", "Utilities", "Multi-Utilities", "2024-09-16"),
+        ("IJKL", "Plain Co", "Financials", "Banks", "2025-06-02"),
+    ]
+    df = spark.createDataFrame(rows, "ticker string, company_name string, gics_sector string, gics_sub_industry string, ingestion_date string")
+    write_snapshot(df, path, fmt="csv")
+    back = read_constituents_csv(spark, path)
+    rows_back = back.collect()
+    assert all(r["_corrupt_record"] is None for r in rows_back)
+    got = sorted(tuple(v for k, v in r.asDict().items() if k != "_corrupt_record") for r in rows_back)
+    assert got == sorted(rows)
