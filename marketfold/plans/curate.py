@@ -223,7 +223,7 @@ def build_fact_factor_returns(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# reference SQL (DuckDB) of the same results, over views named like the tables
+# the same results as DuckDB SQL, over views named like the tables (used as checks)
 
 
 def _nan(c: str) -> str:

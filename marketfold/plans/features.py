@@ -346,7 +346,7 @@ def build_persistence_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# reference SQL (DuckDB)
+# the same results as DuckDB SQL (used as checks)
 
 PANEL_CTE = f"""{FACT_ASSET_CLASS_CTE},
 {FACT_BENCHMARK_CTE},

@@ -440,7 +440,7 @@ def build_nightly_rejected_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# reference SQL (DuckDB)
+# the same results as DuckDB SQL (used as checks)
 
 _STRIP = r"regexp_replace({0}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
 _CANON = "replace(upper(" + _STRIP.format("ticker") + "), '.', '-')"

@@ -161,7 +161,7 @@ def build_dim_user_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# reference SQL (DuckDB)
+# the same results as DuckDB SQL (used as checks)
 
 SCORED_CTE = """scored0 AS (
   SELECT *,

@@ -284,7 +284,7 @@ def build_weight_bound_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# reference SQL (DuckDB)
+# the same results as DuckDB SQL (used as checks)
 
 
 def _risk_sql() -> tuple[str, str]:
