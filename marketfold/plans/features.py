@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfold.constants import ASSET_CLASS_FUNDS, BENCHMARK, FEATURES, FUNDS, LABEL, MIN_TRAIN_ROWS
+from marketfold.operators.prefix import rows_before
 from marketfold.operators.rolling import forward_vol, momentum, trailing_vol
 from marketfold.session import materialize
 from marketfold.plans.curate import FACT_ASSET_CLASS_CTE, FACT_BENCHMARK_CTE, load_fact_asset_class, load_fact_benchmark
@@ -205,21 +206,16 @@ def complete_dates(features: DataFrame, assets: tuple[str, ...] = FUNDS) -> Data
 def fold_sizes(training: DataFrame, rebalances: DataFrame, min_train: int = MIN_TRAIN_ROWS) -> DataFrame:
     """Training rows strictly before each rebalance date.
 
-    Daily row counts and the rebalance dates are stacked and summed in date
-    order; on a rebalance row the running sum covers earlier dates only
-    (rebalance rows sort before the counts of the same day). The running sum
-    is over distinct dates, bounded by the calendar.
+    Training dates weighted by their row counts are stacked with the
+    rebalance dates (weight 0); the rows strictly before each key come from
+    a distributed prefix count over the distinct dates.
     """
-    daily = training.groupBy("price_date").agg(F.count("*").alias("n"), F.lit(1).alias("kind"))
-    rebals = rebalances.select(F.col("rebal_date").alias("price_date"), F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("kind"))
-    stacked = daily.unionByName(rebals)
-    w = Window.orderBy("price_date", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    running = stacked.withColumn("n_train", F.sum("n").over(w))
-    return running.where(F.col("kind") == 0).select(
-        F.col("price_date").alias("rebal_date"),
-        F.col("n_train").cast("bigint").alias("n_train"),
-        (F.col("n_train") >= min_train).alias("usable"),
-    )
+    daily = training.groupBy("price_date").agg(F.count("*").alias("n"))
+    rebals = rebalances.select(F.col("rebal_date").alias("price_date"), F.lit(0).cast("bigint").alias("n"))
+    before = rows_before(daily.unionByName(rebals), "price_date", weight="n")
+    return rebalances.select("rebal_date").join(
+        before.select(F.col("price_date").alias("rebal_date"), F.col("before").alias("n_train")), "rebal_date"
+    ).select("rebal_date", "n_train", (F.col("n_train") >= min_train).alias("usable"))
 
 
 def coverage(features: DataFrame, folds: DataFrame, assets: tuple[str, ...] = FUNDS, min_train: int = MIN_TRAIN_ROWS) -> DataFrame:

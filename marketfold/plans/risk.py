@@ -19,17 +19,16 @@ from pyspark.sql import functions as F
 
 from marketfold.constants import FUNDS
 from marketfold.operators.minvar import solve_batches
+from marketfold.operators.prefix import rows_before
 from marketfold.plans.curate import dim_risk_tier
 from marketfold.plans.features import FeatureSet, returns_wide
 from marketfold.session import materialize
 
 def indexed_wide(panel: DataFrame, assets: tuple[str, ...] = FUNDS) -> DataFrame:
-    """Wide returns with a dense row index in date order.
-
-    The index is a window over distinct dates, bounded by the calendar.
-    """
+    """Wide returns with a dense row index in date order (1 + dates before)."""
     wide = returns_wide(panel, assets)
-    return wide.withColumn("idx", F.row_number().over(Window.orderBy("price_date")))
+    idx = rows_before(wide.select("price_date"), "price_date").select("price_date", (F.col("before") + 1).alias("idx"))
+    return wide.join(idx, "price_date")
 
 
 def shrunk_correlation(

@@ -373,3 +373,22 @@ def test_tier_feasibility_flags_bad_bounds(spark):
     got = {r.tier_name: r.feasible for r in risk.tier_feasibility(tiers).collect()}
     assert got == {"ok": True, "bad": False}
     assert all(r.feasible for r in risk.tier_feasibility(curate.dim_risk_tier(spark)).collect())
+
+
+def test_distributed_rank_matches_brute_force(spark):
+    from marketfold.operators.prefix import rows_before, with_rank
+
+    rng = np.random.default_rng(7)
+    vals = [None if i % 9 == 0 else float(rng.integers(0, 40)) for i in range(300)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id int, v double")
+    got = {r.id: (r.rd, r.ra) for r in with_rank(with_rank(df, "v", "rd", descending=True), "v", "ra").collect()}
+    present = [v for v in vals if v is not None]
+    for i, v in enumerate(vals):
+        if v is None:
+            want = (len(present) + 1, len(present) + 1)
+        else:
+            want = (1 + sum(x > v for x in present), 1 + sum(x < v for x in present))
+        assert got[i] == want
+    weighted = spark.createDataFrame([(1, 5), (3, 2), (3, 4), (7, 1)], "k int, n int")
+    before = {r.k: r.before for r in rows_before(weighted, "k", weight="n", partitions=3).collect()}
+    assert before == {1: 0, 3: 5, 7: 11}
