@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.constants import FUNDS
 from marketfold.functions import file_stem, match_key, strip_space
+from marketfold.operators.prefix import rows_before
 from marketfold.plans.curate import accepted_fundamentals, conform_constituents, latest_snapshot
 from marketfold.plans.publish import land, reject_list, table_location
 from marketfold.session import scratch_path
@@ -236,14 +237,21 @@ def extract_monthly_factors(factor_text: DataFrame) -> DataFrame:
 def snapshot_asof(days: DataFrame, day_col: str, snapshots: DataFrame) -> DataFrame:
     """Attach to each day the greatest snapshot on or before it (null if none).
 
-    Days and snapshot dates are stacked and the latest snapshot is carried
-    forward in date order; both sides are small date lists.
+    Days are keyed 2 * day + 1 and snapshots 2 * day, so the snapshots on or
+    before a day are exactly the keys strictly before the day's key; a
+    distributed prefix count over the keys gives that number, which is the
+    rank of the day's snapshot.
     """
-    marks = snapshots.select(F.col("ingestion_date").alias("_d"), F.col("ingestion_date").alias("snapshot"), F.lit(0).alias("_k"))
-    stacked = days.select(F.col(day_col).alias("_d"), F.lit(None).cast("string").alias("snapshot"), F.lit(1).alias("_k")).distinct()
-    w = Window.orderBy("_d", "_k").rowsBetween(Window.unboundedPreceding, 0)
-    carried = marks.unionByName(stacked).withColumn("snap", F.last("snapshot", ignorenulls=True).over(w))
-    found = carried.where(F.col("_k") == 1).select(F.col("_d").alias(day_col), F.col("snap").alias("snapshot"))
+    d = days.select(day_col).distinct().select(
+        F.col(day_col).alias("_d"), (F.unix_date(F.to_date(day_col)) * 2 + 1).alias("_key"), F.lit(0).alias("_w")
+    )
+    s = snapshots.select(F.col("ingestion_date").alias("snapshot")).distinct().select(
+        "snapshot", (F.unix_date(F.to_date("snapshot")) * 2).alias("_key"), F.lit(1).alias("_w")
+    )
+    before = rows_before(d.select("_key", "_w").unionByName(s.select("_key", "_w")), "_key", weight="_w")
+    day_k = d.join(before, "_key").select(F.col("_d").alias(day_col), F.col("before").alias("_k"))
+    snap_k = s.join(before, "_key").select("snapshot", (F.col("before") + 1).alias("_k"))
+    found = day_k.join(snap_k, "_k", "left").select(day_col, "snapshot")
     return days.join(found, day_col, "left")
 
 
