@@ -30,7 +30,8 @@ def rows_before(
     nulls_last: bool = True,
     partitions: int | None = None,
 ) -> DataFrame:
-    """One row per distinct ``key``: ``before`` = total weight of rows sorting strictly before it.
+    """One row per distinct ``key``: ``before`` = total weight of rows sorting strictly before it,
+    and ``n`` = the key's own weight.
 
     Rows without ``weight`` count 1 each. Equal keys (nulls included) share
     one value, which is what a rank with gaps needs.
@@ -47,7 +48,9 @@ def rows_before(
     totals = ranged.groupBy("_pid").agg(F.sum("_w").alias("_t"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(earlier), F.lit(0).cast("bigint")).alias("_off"))
-    return with_local.join(F.broadcast(offsets), "_pid").select(key, (F.col("_local") + F.col("_off")).cast("bigint").alias("before"))
+    return with_local.join(F.broadcast(offsets), "_pid").select(
+        key, (F.col("_local") + F.col("_off")).cast("bigint").alias("before"), F.col("_w").alias("n")
+    )
 
 
 def with_rank(df: DataFrame, key: str, out: str, descending: bool = False, nulls_last: bool = True) -> DataFrame:
@@ -55,3 +58,20 @@ def with_rank(df: DataFrame, key: str, out: str, descending: bool = False, nulls
     before = rows_before(df.select(key), key, descending=descending, nulls_last=nulls_last)
     before = before.select(F.col(key).alias("_k"), (F.col("before") + 1).alias(out))
     return df.join(before, df[key].eqNullSafe(before["_k"]), "left").drop("_k")
+
+
+def with_both_ranks(df: DataFrame, key: str, desc_out: str, asc_out: str) -> DataFrame:
+    """Add descending and ascending ranks with gaps, nulls last in both, from one pass.
+
+    For a present value v the ascending rank is 1 + (rows below v) =
+    1 + total - (rows above v) - (rows equal to v); nulls rank after all
+    present values in either direction.
+    """
+    counts = rows_before(df.select(key), key, descending=True)
+    total = counts.where(F.col(key).isNotNull()).select(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
+    ranks = counts.select(
+        F.col(key).alias("_k"),
+        (F.col("before") + 1).alias(desc_out),
+        F.when(F.col(key).isNull(), total + 1).otherwise(total - F.col("before") - F.col("n") + 1).alias(asc_out),
+    )
+    return df.join(ranks, df[key].eqNullSafe(ranks["_k"]), "left").drop("_k")

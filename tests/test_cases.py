@@ -376,7 +376,7 @@ def test_tier_feasibility_flags_bad_bounds(spark):
 
 
 def test_distributed_rank_matches_brute_force(spark):
-    from marketfold.operators.prefix import rows_before, with_rank
+    from marketfold.operators.prefix import rows_before, with_both_ranks, with_rank
 
     rng = np.random.default_rng(7)
     vals = [None if i % 9 == 0 else float(rng.integers(0, 40)) for i in range(300)]
@@ -390,5 +390,7 @@ def test_distributed_rank_matches_brute_force(spark):
             want = (1 + sum(x > v for x in present), 1 + sum(x < v for x in present))
         assert got[i] == want
     weighted = spark.createDataFrame([(1, 5), (3, 2), (3, 4), (7, 1)], "k int, n int")
+    both = {r.id: (r.rd, r.ra) for r in with_both_ranks(df, "v", "rd", "ra").collect()}
+    assert both == got
     before = {r.k: r.before for r in rows_before(weighted, "k", weight="n", partitions=3).collect()}
     assert before == {1: 0, 3: 5, 7: 11}
