@@ -101,3 +101,18 @@ def test_csv_snapshot_round_trip(spark, scratch):
     assert all(r["_corrupt_record"] is None for r in rows_back)
     got = sorted(tuple(v for k, v in r.asDict().items() if k != "_corrupt_record") for r in rows_back)
     assert got == sorted(rows)
+
+
+def test_land_registers_snapshot_partitions(spark, scratch):
+    from marketfold.plans.publish import land
+    from marketfold.sources.raw import show_partitions
+
+    df = spark.createDataFrame(
+        [("ABC", "Made-up Co", "2024-09-16"), ("DEF", "Other Co", "2025-06-02")],
+        "ticker string, company_name string, ingestion_date string",
+    )
+    first = land(df, "made_up_members", location=scratch)
+    again = land(df.where(F.col("ingestion_date") == "2025-06-02"), "made_up_members", location=scratch)
+    assert first.count() == 2 and again.count() == 2
+    parts = sorted(r[0] for r in show_partitions(spark, "raw_made_up_members").collect())
+    assert parts == ["ingestion_date=2024-09-16", "ingestion_date=2025-06-02"]
