@@ -163,7 +163,8 @@ _CACHE: dict[tuple[int, str, str], object] = {}
 
 
 def _cached(spark: SparkSession, root: str, name: str, build):
-    key = (id(spark), root, name)
+    # Keyed by the application id: a new session never sees another's results.
+    key = (spark.sparkContext.applicationId, root, name)
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]
