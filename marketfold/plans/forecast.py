@@ -257,7 +257,10 @@ def tier_allocation(weights: DataFrame, tier: str = "moderate") -> DataFrame:
 def profile_portfolios(profiles: DataFrame, weights: DataFrame) -> DataFrame:
     """Each investor's tier weights over all rebalances (null row for an orphan)."""
     w = weights.select(F.col("tier_name").alias("final_tier_name"), "rebal_date", "ticker", "weight")
-    return profiles.select("persona_id", "final_tier_name").join(w, "final_tier_name", "left").select(
+    # The join key has five values, so a shuffle join would put each tier's
+    # investors in one task. The weights are bounded by tiers x rebalance
+    # months x funds and are broadcast instead.
+    return profiles.select("persona_id", "final_tier_name").join(F.broadcast(w), "final_tier_name", "left").select(
         "persona_id", "final_tier_name", "rebal_date", "ticker", "weight"
     )
 
@@ -268,7 +271,8 @@ def orphan_profiles(profiles: DataFrame, weights: DataFrame) -> DataFrame:
     Weight rows are counted per tier first, so the join is one row per investor.
     """
     per_tier = weights.groupBy(F.col("tier_name").alias("final_tier_name")).agg(F.count("*").alias("n"))
-    return profiles.join(per_tier, "final_tier_name", "left").select(
+    # One row per tier: broadcast, so the investors are never shuffled by tier.
+    return profiles.join(F.broadcast(per_tier), "final_tier_name", "left").select(
         "persona_id", "label", "final_tier_name", F.coalesce("n", F.lit(0).cast("bigint")).alias("n_weight_rows")
     )
 
@@ -280,7 +284,8 @@ def investor_growth_paths(profiles: DataFrame, backtest: DataFrame) -> DataFrame
     b_end = bench.select("ending_equity").scalar()
     b_dd = bench.select("max_drawdown").scalar()
     tiers = k.select(F.col("tier_name").alias("final_tier_name"), "ending_equity", "max_drawdown")
-    return profiles.join(tiers, "final_tier_name", "left").select(
+    # One row per series: broadcast, so the investors are never shuffled by tier.
+    return profiles.join(F.broadcast(tiers), "final_tier_name", "left").select(
         "persona_id",
         "final_tier_name",
         "ending_equity",
