@@ -46,12 +46,13 @@ class Words:
 
     ``table`` maps each byte to the byte that counts; 0 marks a separator. A
     word's hash is a polynomial in 64-bit arithmetic over random byte values,
-    read off running sums, so the cost is a few passes over the bytes.
+    read off running sums, so the cost is a few passes over the bytes. With
+    ``kinds``, a word also ends between bytes of kinds 1 and 2.
     """
 
     _values = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
-    def __init__(self, texts: pa.Array, table: np.ndarray):
+    def __init__(self, texts: pa.Array, table: np.ndarray, kinds: np.ndarray | None = None):
         raw, offsets = utf8_bytes(texts)
         # A separator after every text keeps words from running into the next one.
         rows = len(offsets) - 1
@@ -61,8 +62,14 @@ class Words:
         place[self.text_starts - 1] = False
         self.bytes[place] = table[raw]
         inside = self.bytes != 0
-        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        self.starts, self.ends = edges[0::2], edges[1::2]
+        if kinds is None:
+            edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+            self.starts, self.ends = edges[0::2], edges[1::2]
+        else:
+            kind = kinds[self.bytes]
+            cut = kind[1:] * kind[:-1] == 2
+            self.starts = np.flatnonzero(inside[1:] & (cut | ~inside[:-1])) + 1
+            self.ends = np.flatnonzero(inside[:-1] & (cut | ~inside[1:])) + 1
         self.first = np.searchsorted(self.starts, self.text_starts)  # of each text, and the end
         self.hashes = self._hash()
 

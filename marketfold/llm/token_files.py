@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfold.llm.batches import bounded
-from marketfold.llm.tokens import token_ids, word_tokenizer_path
+from marketfold.llm.tokens import id_type, token_ids, word_tokenizer_path
 from marketfold.session import scratch_path
 
 #: The four code lengths that each control byte holds.
@@ -54,13 +54,13 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return words[starts] & MASKS[lengths]
 
 
-def token_counts(ids: DataFrame) -> DataFrame:
-    """``token_id`` and ``n``: how often each id occurs in all rows of ``ids`` binary."""
+def token_counts(ids: DataFrame, kind: str) -> DataFrame:
+    """``token_id`` and ``n``: how often each id occurs in all rows of ``ids``, binary of integers of type ``kind``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for run in bounded(batches, "ids"):
-            found = np.bincount(np.frombuffer(b"".join(run.column("ids").to_pylist()), "<u4"), minlength=len(total))
+            found = np.bincount(np.frombuffer(b"".join(run.column("ids").to_pylist()), kind), minlength=len(total))
             found[: len(total)] += total
             total = found
         held = np.flatnonzero(total)
@@ -82,7 +82,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     encoded = f"{folder}/encoded"
     token_ids(docs, tokenizer, end_id).write.option("compression", "zstd").parquet(encoded)
     ids = spark.read.schema("doc_id long, ids binary").parquet(encoded)
-    ranked = token_counts(ids).orderBy(F.desc("n"), "token_id").toPandas()["token_id"].to_numpy(np.int64)
+    kind = id_type(tokenizer)
+    ranked = token_counts(ids, kind).orderBy(F.desc("n"), "token_id").toPandas()["token_id"].to_numpy(np.int64)
     spark.createDataFrame([(ranked.tolist(),)], "token_ids array<int>").coalesce(1).write.parquet(f"{folder}/vocabulary")
     rank_of = np.zeros(int(ranked.max(initial=0)) + 1, np.uint32)
     rank_of[ranked] = np.arange(len(ranked))
@@ -90,7 +91,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for run in bounded(batches, "ids"):
-            values = [np.frombuffer(x, "<u4") for x in run.column("ids").to_pylist()]
+            values = [np.frombuffer(x, kind) for x in run.column("ids").to_pylist()]
             sizes = np.fromiter(map(len, values), np.int64, len(values))
             codes = [pack(rank_of[x]) for x in values]
             yield pa.RecordBatch.from_arrays(
