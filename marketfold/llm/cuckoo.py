@@ -91,23 +91,17 @@ class CuckooFilter:
     def delete(self, hashes: np.ndarray) -> None:
         marks, first = self._marks(hashes)
         for table in self.tables:
-            for buckets in (first, self._other(marks, first)):
-                left = np.arange(len(marks))
-                while True:
-                    match = table[buckets[left]] == marks[left, None]
-                    left, match = left[match.any(axis=1)], match[match.any(axis=1)]
-                    if not len(left):
-                        break
-                    place = buckets[left] * SLOTS + match.argmax(axis=1)
+            for away in (False, True):
+                pending = np.arange(len(marks))
+                while len(pending):
+                    at = self._other(marks[pending], first[pending]) if away else first[pending]
+                    match = table[at] == marks[pending, None]
+                    held = match.any(axis=1)
+                    pending, at, match = pending[held], at[held], match[held]
+                    place = at * SLOTS + match.argmax(axis=1)
                     _, one = np.unique(place, return_index=True)  # equal fingerprints take a slot each
                     table.reshape(-1)[place[one]] = 0
-                    gone = np.zeros(len(marks), bool)
-                    gone[left[one]] = True
-                    left = np.delete(left, one)
-                    marks = np.where(gone, 0, marks).astype(np.uint16)
-                kept = marks != 0
-                marks, first = marks[kept], first[kept]
-                if not len(marks):
-                    return
-                if buckets is first or len(buckets) != len(marks):
-                    pass
+                    marks[pending[one]] = 0
+                    pending = np.delete(pending, one)
+                left = marks != 0
+                marks, first = marks[left], first[left]
