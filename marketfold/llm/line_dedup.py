@@ -26,8 +26,10 @@ from marketfold.session import scratch_path
 
 #: Code points of the shortest key that counts.
 MIN_KEY = 10
-#: References that one task tests against a filter at a time.
-GROUP_ROWS = 200_000
+#: Documents whose lines make up a shard, about.
+SHARD_DOCS = 2000
+#: References that are tested against a filter at a time.
+GROUP_ROWS = 20_000
 WHITE = " \t\n\v\f\r"
 KEY = ["shard", "high", "low"]
 
@@ -64,9 +66,15 @@ def line_references(docs: DataFrame, shards: int) -> DataFrame:
 class LineIndex:
     """The lines of a set of documents; every change writes a new version below ``folder`` and returns it."""
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int = 256, version: int = 0):
+    def __init__(self, spark: SparkSession, folder: str, shards: int, version: int = 0):
         self.spark, self.folder, self.shards, self.version = spark, folder, shards, version
 
+    @classmethod
+    def of(cls, docs: DataFrame) -> LineIndex:
+        """An index in a new folder with ``docs`` in it and shards for about their number."""
+        shards = max(256, docs.count() // SHARD_DOCS)
+        return cls(docs.sparkSession, scratch_path(docs.sparkSession, "line-index"), shards).insert(docs)
+
     def _table(self, name: str, schema: str) -> DataFrame:
         if not self.version:
             return self.spark.createDataFrame([], schema)
@@ -198,6 +206,5 @@ class LineIndex:
 def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Each document below ``root`` after line de-duplication: its lines, those dropped, and the rest's SHA-256."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    index = LineIndex(spark, scratch_path(spark, "line-index")).insert(docs)
-    kept = index.without_repeats(docs, report=True)
+    kept = LineIndex.of(docs).without_repeats(docs, report=True)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
