@@ -3,10 +3,12 @@
 N-grams have one global order: a fixed share of them by how many documents
 hold them, then the others, by hash. Of two similar sets, each must hold one
 of the other's first fifth. Documents with enough n-grams of their own are
-thereby done; the others form clusters that share such rare n-grams. In each
-cluster, a prefix tree of the full sets finds the similar ones. Large clusters
-are cut into blocks, and each pair of blocks is searched on its own. Exact
-copies count once, and only links that connect something new are kept.
+thereby done; the others form clusters that share such n-grams, and are
+clustered once more by all n-grams of their sets, which sets apart documents
+with only some frequent lines in common. In each cluster, a prefix tree of the
+sets finds the similar ones. Large clusters are cut into blocks, and each pair
+of blocks is searched on its own. Exact copies count once, and only links that
+connect something new are kept.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ PERCENT = 80
 #: The share of all n-grams, by hash, whose documents are counted.
 COUNTED = 0.25
 #: N-grams in a block of a cluster.
-BLOCK = 1_000_000
+BLOCK = 100_000
 
 
 def gram_sets(texts: pa.Array, size: int = SIZE) -> list[np.ndarray]:
@@ -55,6 +57,12 @@ def digest(grams: np.ndarray) -> tuple[int, int]:
     return tuple(np.frombuffer(xxhash.xxh3_128_digest(grams.tobytes()), np.int64).tolist())
 
 
+def gram_lists(sets: list[np.ndarray]) -> pa.Array:
+    """The n-grams of each set as a list of signed numbers."""
+    bounds = pa.array(np.cumsum([0, *map(len, sets)]).astype(np.int32))
+    return pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))
+
+
 def set_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Each row's set: its number ``node``, ``n_shingles``, its digest ``high`` and ``low``, and the first n-grams ``head``."""
     limit = np.uint64(int(COUNTED * 2**64))
@@ -64,15 +72,13 @@ def set_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
             sets = gram_sets(run.column("text"), size)
             heads = [g[: max(int(np.searchsorted(g, limit)), prefix_length(len(g), percent)) if len(g) else 0] for g in sets]
             digests = np.array([digest(g) for g in sets], np.int64).reshape(-1, 2)
-            bounds = np.cumsum([0, *map(len, heads)]).astype(np.int32)
-            flat = np.concatenate(heads) if heads else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [
                     run.column("doc_id"),
                     pa.array([len(g) for g in sets], pa.int64()),
                     pa.array(digests[:, 0]),
                     pa.array(digests[:, 1]),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat.view(np.int64))),
+                    gram_lists(heads),
                 ],
                 ["doc_id", "n_shingles", "high", "low", "head"],
             )
@@ -103,42 +109,45 @@ def candidate_clusters(heads: DataFrame, percent: int) -> DataFrame:
     return components(first.join(hubs, "gram").select(F.col("node").alias("a"), "b").distinct())
 
 
-def similar_sets(docs: DataFrame, heads: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between nodes with similar, different sets, enough to connect all such nodes."""
-    sets = heads.join(clusters, "node").groupBy("component", "high", "low").agg(
-        F.min(F.struct("node", "doc_id", "n_shingles")).alias("one")
-    ).select("component", "high", "low", "one.*")
-    blocks = sets.groupBy("component").agg(F.count("*").alias("sets"), F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
-    members = (
-        sets.join(blocks.where("sets > 1"), "component")
-        .withColumn("block", block)
-        .select("doc_id", "node", "component", "high", "low", "block", others.alias("others"))
-    )
+def whole_sets(docs: DataFrame, heads: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
+    """The rows of ``heads`` that share a cluster with another set, one for each set, with all n-grams as their ``head``."""
+    sets = heads.join(clusters, "node").groupBy("component", "high", "low").agg(F.min(F.struct("node", "doc_id")).alias("one"))
+    several = sets.groupBy("component").count().where("count > 1").select("component")
+    members = sets.join(several, "component").select("high", "low", "one.*")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in bounded(batches, "text"):
             grams = gram_sets(run.column("text"), size)
-            wanted = list(zip(run.column("high").to_pylist(), run.column("low").to_pylist()))
+            wanted = zip(run.column("high").to_pylist(), run.column("low").to_pylist())
             right = pa.array([digest(g) == w for g, w in zip(grams, wanted)], pa.bool_())  # else another row with this doc_id
-            held = [run.column(c) for c in ("node", "component", "block", "others")]
+            counts = pa.array([len(g) for g in grams], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [*held, pa.array([g.tobytes() for g in grams], pa.binary())], ["node", "component", "block", "others", "grams"]
+                [run.column("doc_id"), run.column("node"), counts, gram_lists(grams)], ["doc_id", "node", "n_shingles", "head"]
             ).filter(right)
 
+    texts = docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id").select("doc_id", "node", "high", "low", "text")
+    return landed(texts.mapInArrow(expand, "doc_id long, node long, n_shingles long, head array<long>"), "shingle-sets")
+
+
+def similar_sets(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between nodes with similar sets in one cluster, enough to connect all such nodes."""
+    members = sets.join(clusters, "node")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
+    pairs = (
+        members.join(blocks, "component")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        .withColumn("other", F.explode(others))
+        .select("component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "node", "head")
+    )
+
     def search(group: pa.Table) -> pa.Table:
         nodes = group.column("node").to_pylist()
-        found = SetTrie([np.frombuffer(g, np.uint64) for g in group.column("grams").to_pylist()], percent).links()
+        lists = group.column("head").combine_chunks()
+        bounds, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
+        found = SetTrie([flat[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], percent).links()
         return pa.table({"a": pa.array([nodes[i] for i, _ in found], pa.int64()), "b": pa.array([nodes[j] for _, j in found], pa.int64())})
 
-    texts = docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id")
-    grams = texts.select("node", "component", "block", "others", "high", "low", "text").mapInArrow(
-        expand, "node long, component long, block long, others array<long>, grams binary"
-    )
-    pairs = grams.withColumn("other", F.explode("others")).select(
-        "node", "grams", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
-    )
     return pairs.groupBy("component", "one", "two").applyInArrow(search, "a long, b long")
 
 
@@ -151,12 +160,13 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -
     """
     heads = set_heads(docs, size, percent)
     clusters = candidate_clusters(heads, percent)
-    links = components(similar_sets(docs, heads, clusters, size, percent))
-    sets = heads.where("n_shingles > 0 and doc_id is not null").groupBy("high", "low").agg(F.min("doc_id").alias("least"))
-    linked = heads.select("node", "high", "low").join(links, "node").select("high", "low", "component").join(sets, ["high", "low"])
+    sets = whole_sets(docs, heads, clusters, size)
+    links = components(similar_sets(sets, candidate_clusters(sets, percent), percent))
+    named = heads.where("n_shingles > 0 and doc_id is not null").groupBy("high", "low").agg(F.min("doc_id").alias("least"))
+    linked = heads.select("node", "high", "low").join(links, "node").select("high", "low", "component").join(named, ["high", "low"])
     joined = linked.groupBy("component").agg(F.min("least").alias("joined"))
     joined = linked.join(joined, "component").select("high", "low", "joined")
-    named = sets.join(joined, ["high", "low"], "left").select("high", "low", F.coalesce("joined", "least").alias("component_id"))
+    named = named.join(joined, ["high", "low"], "left").select("high", "low", F.coalesce("joined", "least").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return heads.select("doc_id", "n_shingles", "high", "low").join(named, ["high", "low"], "left").select(
         "doc_id", "n_shingles", own.alias("component_id")
