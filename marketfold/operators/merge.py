@@ -86,10 +86,13 @@ def merge_bars(
     *,
     total_return: bool = False,
     with_year: bool = False,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Stack tagged sources, de-duplicate and add date key, volume and return.
 
-    With ``total_return`` the return is taken on ``adj_close`` where present,
+    ``earlier`` may hold closes (``ticker``, ``price_date``, ``close``) of days
+    that the sources leave out: returns are taken against them too, but they
+    are no rows of the result. With ``total_return`` the return is taken on ``adj_close`` where present,
     else ``close``, and ``adj_close`` is kept after ``close``.
     """
     stacked = sources[0]
@@ -98,7 +101,12 @@ def merge_bars(
     extra = ("adj_close",) if total_return else ()
     one = dedupe_by_priority(stacked, extra)
     price = F.coalesce(F.col("adj_close"), F.col("close")) if total_return else None
+    if earlier is not None:
+        known = earlier.select("ticker", "price_date", "close", F.lit(True).alias("_known"))
+        one = one.withColumn("_known", F.lit(False)).unionByName(known, allowMissingColumns=True)
     with_ret = with_daily_return(one, price)
+    if earlier is not None:
+        with_ret = with_ret.where(~F.col("_known"))
     cols = [
         F.col("ticker"),
         F.col("price_date"),

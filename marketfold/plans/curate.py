@@ -21,7 +21,9 @@ from marketfold.sources.raw import read_table
 # transformations
 
 
-def fact_prices(history: DataFrame, nightly: DataFrame, exclude: tuple[str, ...] = (BENCHMARK,)) -> DataFrame:
+def fact_prices(
+    history: DataFrame, nightly: DataFrame, exclude: tuple[str, ...] = (BENCHMARK,), earlier: DataFrame | None = None
+) -> DataFrame:
     """Daily stock price fact: bulk history merged with nightly pulls.
 
     Nightly rows of the ``exclude`` tickers (the benchmark) are left out; the
@@ -33,6 +35,7 @@ def fact_prices(history: DataFrame, nightly: DataFrame, exclude: tuple[str, ...]
             tag_source(nightly.where(~F.col("ticker").isin(*exclude)), 2, run_id=True),
         ],
         with_year=True,
+        earlier=earlier,
     )
 
 

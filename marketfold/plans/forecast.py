@@ -23,7 +23,7 @@ from marketfold.plans.backtest import Backtest, performance_metrics
 from marketfold.plans.features import features_complete
 from marketfold.plans.profiles import load_user_profiles
 from marketfold.plans.publish import publish
-from marketfold.plans.risk import RiskModel, complete_vols, covariance
+from marketfold.plans.risk import RiskModel, complete_vols, covariance, reported
 from marketfold.session import materialize
 
 GBT_PARAMS = dict(maxIter=300, maxDepth=4, stepSize=0.03, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42)
@@ -347,10 +347,7 @@ def build_fact_tier_weights(spark: SparkSession, root: str) -> DataFrame:
 
     Failed solves are reported on stdout and left out of the table.
     """
-    w = tier_weights(spark, root)
-    failed = w.where(F.col("status") != "optimal").select("rebal_date", "tier_name").distinct().collect()
-    if failed:
-        print(f"warning: {len(failed)} allocation problems failed and are left out")
+    reported(tier_weights(spark, root))
     return publish(fact_tier_weights(spark, root), "fact_tier_weights")
 
 

@@ -17,9 +17,9 @@ from marketfold.constants import FUNDS
 from marketfold.functions import file_stem, match_key, strip_space
 from marketfold.operators.prefix import rows_before
 from marketfold.plans.curate import accepted_fundamentals, conform_constituents, latest_snapshot
-from marketfold.plans.publish import land, reject_list, table_location
+from marketfold.plans.publish import land, publish, reject_list
 from marketfold.session import scratch_path
-from marketfold.sources.landing import register_raw, write_snapshot
+from marketfold.sources.landing import write_snapshot
 from marketfold.sources.raw import read_table
 
 SNAPSHOT_TABLES = (
@@ -135,7 +135,9 @@ def parse_vendor_bars(matched: DataFrame, vendor_files: DataFrame) -> DataFrame:
     names = F.transform(
         F.split(F.col("line"), ","), lambda x: F.upper(strip_space(F.regexp_replace(x, "[<>]", "")))
     )
-    header = lines.where(F.col("line_no") == 1).select(
+    # One header row per file, however many tickers share the file's match key.
+    first = vendor_files.where(F.col("line_no") == 1).join(matched.select("file_path").distinct(), "file_path", "left_semi")
+    header = first.select(
         "file_path", *[F.array_position(names, f).cast("int").alias(f"p_{f}") for f in VENDOR_FIELDS]
     )
     header = header.where(reduce(lambda a, b: a & b, [F.col(f"p_{f}") > 0 for f in VENDOR_FIELDS]))
@@ -324,14 +326,14 @@ def build_ingest_constituents(spark: SparkSession, root: str) -> DataFrame:
 def build_ingest_fundamentals(spark: SparkSession, root: str) -> DataFrame:
     """Accepted fundamentals records landed per snapshot; rejects listed apart."""
     fundamentals = read_table(spark, root, "fundamentals")
-    reject_list(rejected_fundamentals(fundamentals), "fundamentals", ["ingestion_date"], ["ticker"])
+    reject_list(rejected_fundamentals(fundamentals), "fundamentals", ["ingestion_date"], ["ticker"], covered=fundamentals)
     return land(accepted_fundamentals(fundamentals), "fundamentals")
 
 
 def build_rejected_fundamentals(spark: SparkSession, root: str) -> DataFrame:
     """Fundamentals records rejected for lacking a quote type, listed per snapshot."""
-    rejects = rejected_fundamentals(read_table(spark, root, "fundamentals"))
-    return reject_list(rejects, "fundamentals", ["ingestion_date"], ["ticker"])
+    fundamentals = read_table(spark, root, "fundamentals")
+    return reject_list(rejected_fundamentals(fundamentals), "fundamentals", ["ingestion_date"], ["ticker"], covered=fundamentals)
 
 
 def build_shifted_fundamental_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -355,17 +357,30 @@ def build_match_vendor_universe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_ingest_vendor_history(spark: SparkSession, root: str) -> DataFrame:
-    """Typed daily bars parsed from the matched vendor files; fails when nothing matches."""
+    """Typed daily bars parsed from the matched vendor files, landed sorted; fails when nothing matches.
+
+    The snapshot is named after the constituent snapshot whose universe it
+    covers. Universe tickers without bars are listed apart.
+    """
     archive = VendorArchive(spark, root)
     archive.require_match()
-    return archive.bars()
+    bars = archive.bars()
+    snapshot = read_table(spark, root, "constituents").select(F.max("ingestion_date")).first()[0]
+    landed = land(bars.withColumn("ingestion_date", F.lit(snapshot)), "vendor_bars", sort_by=("ticker", "date")).select(*bars.columns)
+    list_missing(archive, landed)
+    return landed
+
+
+def list_missing(archive: VendorArchive, bars: DataFrame) -> DataFrame:
+    """Renew and return the list of universe tickers without a vendor file or usable bars."""
+    missing = missing_symbols(archive.universe, archive.matched, bars)
+    return reject_list(missing, "vendor_missing", [], ["ticker", "reason"])
 
 
 def build_missing_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Universe tickers without a vendor file or without usable bars, listed apart."""
     archive = VendorArchive(spark, root)
-    missing = missing_symbols(archive.universe, archive.matched, archive.bars())
-    return reject_list(missing, "vendor_missing", [], ["ticker", "reason"])
+    return list_missing(archive, archive.bars())
 
 
 def convert_vendor_to_parquet(spark: SparkSession, archive: VendorArchive, path: str) -> DataFrame:
@@ -402,33 +417,30 @@ def build_load_monthly_factors(spark: SparkSession, root: str) -> DataFrame:
     return extract_monthly_factors(read_table(spark, root, "factor_text"))
 
 
-def promote_history_snapshot(
-    spark: SparkSession, history: DataFrame, raw_path: str, snapshot: str | None = None, table: str | None = None
-) -> DataFrame:
-    """Profile one bulk-history snapshot, warn on problems and copy it unchanged to ``raw_path``.
+def promote_history_snapshot(history: DataFrame, snapshot: str | None = None, location: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Copy one bulk-history snapshot unchanged to the raw area; return it and its profile.
 
-    The copy replaces that snapshot's partition, so promoting twice leaves one
-    copy. With ``table`` the partition is also registered in the catalog.
+    The profile is printed and published as ``history_bars_profile``. Bad bars
+    only warn: nulls, negative or zero values and highs below lows. Promoting
+    a snapshot again replaces it.
     """
     if snapshot is None:
         snapshot = history.select(F.max("ingestion_date")).first()[0]
     rows = history.where(F.col("ingestion_date") == snapshot)
-    profile = profile_bars("history_bars", rows).first()
-    if profile is not None:
-        problems = {k: profile[k] for k in ("null_open", "null_close", "negatives", "high_below_low") if profile[k]}
-        if problems:
-            print(f"warning: snapshot {snapshot} of history_bars has {problems}")
-    write_snapshot(rows, raw_path)
-    if table:
-        register_raw(spark, table, raw_path, rows.schema.toDDL(), ("ingestion_date",))
-    return spark.read.schema(rows.schema).parquet(raw_path).where(F.col("ingestion_date") == snapshot)
+    zeros = reduce(lambda a, b: a | b, [F.coalesce(F.col(c) == 0, F.lit(False)) for c in ("open", "high", "low", "close", "volume")])
+    zero_rows = rows.groupBy("ingestion_date").agg(F.count_if(zeros).alias("zeros"))
+    profile = publish(profile_bars("history_bars", rows).join(zero_rows, "ingestion_date"), "history_bars_profile", location=location)
+    for row in profile.collect():  # one snapshot, one row
+        found = row.asDict()
+        print(f"history_bars {snapshot}: " + ", ".join(f"{k} {v}" for k, v in found.items() if k not in ("table_name", "ingestion_date")))
+        if bad := {k: v for k, v in found.items() if v and (k.startswith("null_") or k in ("negatives", "zeros", "high_below_low"))}:
+            print(f"warning: snapshot {snapshot} of history_bars has {bad}")
+    return land(rows, "history_bars", location=location), profile
 
 
 def build_promote_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Latest bulk-history snapshot, profiled, copied into the raw area and registered."""
-    history = read_table(spark, root, "history_bars")
-    path = table_location(history, "raw", "history_bars")
-    return promote_history_snapshot(spark, history, path, table="raw_history_bars")
+    return promote_history_snapshot(read_table(spark, root, "history_bars"))[0]
 
 
 def build_nightly_universe(spark: SparkSession, root: str) -> DataFrame:
@@ -443,8 +455,9 @@ def build_nightly_lookback_slice(spark: SparkSession, root: str) -> DataFrame:
 
 def build_nightly_rejected_tickers(spark: SparkSession, root: str) -> DataFrame:
     """Universe tickers each nightly run returned no bars for, listed per run."""
-    rejects = nightly_rejected_tickers(read_table(spark, root, "nightly_bars"), read_table(spark, root, "constituents"))
-    return reject_list(rejects, "nightly", ["run_id"], ["ticker"])
+    nightly = read_table(spark, root, "nightly_bars")
+    rejects = nightly_rejected_tickers(nightly, read_table(spark, root, "constituents"))
+    return reject_list(rejects, "nightly", ["run_id"], ["ticker"], covered=nightly.select(run_of().alias("run_id")))
 
 
 # --------------------------------------------------------------------------

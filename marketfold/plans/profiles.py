@@ -136,9 +136,17 @@ def load_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     return user_profiles(read_table(spark, root, "investor_answers"))
 
 
+def quarantine(answers: DataFrame) -> None:
+    """Renew the list of questionnaires that cannot be scored, with the reason."""
+    unscored = quarantined_answers(answers).select("persona_id", "reason")
+    reject_list(unscored, "investor_answers", [], ["persona_id", "reason"])
+
+
 def build_score_questionnaire(spark: SparkSession, root: str) -> DataFrame:
-    """Points and scored tier of every complete questionnaire."""
-    return score_answers(read_table(spark, root, "investor_answers")).select(
+    """Points and scored tier of every complete questionnaire; the others are quarantined."""
+    answers = read_table(spark, root, "investor_answers")
+    quarantine(answers)
+    return score_answers(answers).select(
         "persona_id", "horizon_pts", "reaction_pts", "capacity_pts", "score_pts", "scored_tier"
     )
 
@@ -156,7 +164,7 @@ def build_dim_user_profile(spark: SparkSession, root: str) -> DataFrame:
     Questionnaires that cannot be scored go to a quarantine list instead.
     """
     answers = read_table(spark, root, "investor_answers")
-    reject_list(quarantined_answers(answers).select("persona_id", "reason"), "investor_answers", [], ["persona_id", "reason"])
+    quarantine(answers)
     return publish(user_profiles(answers), "dim_user_profile")
 
 

@@ -202,6 +202,14 @@ def tier_feasibility(tiers: DataFrame) -> DataFrame:
     return sums.withColumn("feasible", (F.col("sum_min") <= 1 + 1e-12) & (F.col("sum_max") >= 1 - 1e-12))
 
 
+def reported(weights: DataFrame) -> DataFrame:
+    """``weights``, after a warning on stdout if any problem was not solved."""
+    failed = weights.where(F.col("status") != "optimal").select("rebal_date", "tier_key").distinct().count()
+    if failed:
+        print(f"warning: {failed} allocation problems failed and have no weights")
+    return weights
+
+
 def weight_bound_violations(weights: DataFrame, tiers: DataFrame) -> DataFrame:
     """Solved and failed problems per tier and tickers that ever leave their bounds."""
     problems = weights.groupBy("tier_key", "tier_name", "rebal_date").agg(F.first("status").alias("status"))
@@ -272,8 +280,8 @@ def build_allocation_problems(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_min_variance_weights(spark: SparkSession, root: str) -> DataFrame:
-    """Minimum-variance weights of every date and tier."""
-    return RiskModel(spark, root).weights()
+    """Minimum-variance weights of every date and tier; the number of failed solves is printed."""
+    return reported(RiskModel(spark, root).weights())
 
 
 def build_weight_bound_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Snapshot writes use dynamic partition overwrite, so re-running one snapshot
 replaces that snapshot's partition only and any number of reruns give the
 same table. Reject lists are written only when there is something to list,
-under a root kept apart from the accepted data.
+under a root kept apart from the accepted data, and cleared by a clean rerun.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketfold.session import materialize
+
 
 def write_snapshot(
     df: DataFrame,
@@ -40,34 +42,53 @@ def write_snapshot(
     writer.format(fmt).save(path)
 
 
-def write_rejects(df: DataFrame, path: str, partition_by: Sequence[str], fields: Sequence[str]) -> bool:
-    """Write reject lines (``fields`` joined by commas) per partition, only if any.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whichever store it lies."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_rejects(
+    df: DataFrame, path: str, partition_by: Sequence[str], fields: Sequence[str], covered: DataFrame | None = None
+) -> bool:
+    """Write reject lines (``fields`` joined by commas) per partition; return whether any line is listed now.
 
-    Returns whether anything was written.
+    The lists of all partitions in ``covered`` are replaced, also by nothing;
+    without ``covered``, the whole list is. Nothing is written while there has
+    never been anything to list.
     """
-    if df.isEmpty():
+    spark = df.sparkSession
+    lines = df.select(*[F.col(c).cast("string") for c in partition_by], F.concat_ws(",", *[F.col(c) for c in fields]).alias("value"))
+    if path_exists(spark, path):
+        if covered is not None:
+            schema = ", ".join(["value string", *(f"`{c}` string" for c in partition_by)])
+            renewed = covered.select(*[F.col(c).cast("string") for c in partition_by]).distinct()
+            listed = spark.read.schema(schema).text(path).join(renewed, [*partition_by], "left_anti")
+            lines = lines.unionByName(listed)
+        lines = materialize(lines)  # read before its own files are replaced
+    elif df.isEmpty():
         return False
-    lines = df.select(*partition_by, F.concat_ws(",", *[F.col(c) for c in fields]).alias("value"))
-    (
-        lines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .text(path)
-    )
-    return True
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).text(path)
+    return not lines.isEmpty()
 
 
-def register_raw(spark: SparkSession, name: str, path: str, df_schema: str, partition_by: Sequence[str]) -> None:
-    """Expose a landed folder as a catalog table and pick up new partitions."""
-    cols = ", ".join(partition_by)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({df_schema}) USING parquet PARTITIONED BY ({cols}) LOCATION '{path}'"
-    )
-    spark.catalog.recoverPartitions(name)
+def register_snapshots(spark: SparkSession, name: str, area: str, schema: str, path: str, snapshots: Sequence[str]) -> None:
+    """Show the ``snapshots`` (by ingestion_date) that lie below ``path`` in catalog table ``name``.
+
+    Each partition names its own folder, so a snapshot that landed again is
+    replaced by one catalog entry and others stay as they are.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet PARTITIONED BY (ingestion_date) LOCATION '{area}'")
+    for day in snapshots:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (ingestion_date = '{day}')")
+        spark.sql(f"ALTER TABLE {name} ADD PARTITION (ingestion_date = '{day}') LOCATION '{path}/ingestion_date={day}'")
 
 
 def write_curated(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a curated or result table as a whole and register it under ``name``."""
+    if partition_by:
+        # Deals rows to as many writers as a partition needs instead of a small file from each task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

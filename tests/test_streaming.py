@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from marketfold.plans.curate import fact_prices
-from marketfold.schemas import HISTORY_BARS, NIGHTLY_BARS
+from marketfold.schemas import CONSTITUENTS, HISTORY_BARS, NIGHTLY_BARS
 from marketfold.sources.landing import write_rejects, write_snapshot
 from marketfold.streaming import nightly
 
@@ -82,6 +82,12 @@ def test_rejects_written_only_when_present(spark, scratch):
     some = spark.createDataFrame([("ABC", "2024-01-01")], "ticker string, ingestion_date string")
     assert write_rejects(some, path, ["ingestion_date"], ["ticker"]) is True
     assert spark.read.text(path).count() == 1
+    other = spark.createDataFrame([("DEF", "2024-02-01")], "ticker string, ingestion_date string")
+    write_rejects(other, path, ["ingestion_date"], ["ticker"], covered=other)  # another snapshot leaves the first list
+    assert sorted(r.value for r in spark.read.text(path).select("value").collect()) == ["ABC", "DEF"]
+    assert write_rejects(empty, path, ["ingestion_date"], ["ticker"], covered=some) is True  # a clean rerun clears its list
+    assert [r.value for r in spark.read.text(path).select("value").collect()] == ["DEF"]
+    assert write_rejects(empty, path, ["ingestion_date"], ["ticker"]) is False
 
 
 def test_csv_snapshot_round_trip(spark, scratch):
@@ -113,6 +119,74 @@ def test_land_registers_snapshot_partitions(spark, scratch):
     )
     first = land(df, "made_up_members", location=scratch)
     again = land(df.where(F.col("ingestion_date") == "2025-06-02"), "made_up_members", location=scratch)
-    assert first.count() == 2 and again.count() == 2
+    assert first.count() == 2 and again.count() == 1  # each landing returns its own snapshots
+    assert spark.table("raw_made_up_members").count() == 2
     parts = sorted(r[0] for r in show_partitions(spark, "raw_made_up_members").collect())
     assert parts == ["ingestion_date=2024-09-16", "ingestion_date=2025-06-02"]
+
+
+def test_refresh_reaches_a_return_years_after_a_late_bar(spark, scratch):
+    landing, raw, fact, ckpt = (os.path.join(scratch, p) for p in ("landing", "raw", "fact", "ckpt"))
+    history = spark.createDataFrame(
+        [("ABC", T(y, 1, 2), c, c, c, c, 10.0, "2024-01-03") for y, c in ((2020, 10.0), (2024, 20.0))], HISTORY_BARS
+    )
+    late = [("ABC", T(2021, 12, 31), 12.0, 12.0, 12.0, 12.0, None, 5, "20240103T210000Z-b000000", "2024-01-03")]
+    _land(spark, late, landing)
+    got = nightly.refresh_prices(spark, history, landing, raw, fact, ckpt, initialize=True)
+    returns = {r.year: r.daily_return for r in got.collect()}
+    assert returns[2020] is None and abs(returns[2021] - 0.2) < 1e-12 and abs(returns[2024] - 2 / 3) < 1e-12
+
+
+def test_refresh_is_restored_after_a_lost_year(spark, scratch):
+    fact = os.path.join(scratch, "fact")
+    history = spark.createDataFrame(
+        [(t, T(2024, 1, d), c, c, c, c, 1.0, "2024-01-03") for t, d, c in (("ABC", 2, 10.0), ("XYZ", 2, 5.0), ("XYZ", 3, 6.0))], HISTORY_BARS
+    )
+    night = spark.createDataFrame([("ABC", T(2024, 1, 3), 11.0, 11.0, 11.0, 11.0, None, 5, "20240103T210000Z-b000000", "2024-01-03")], NIGHTLY_BARS)
+    nightly.initialize_fact(spark, history, fact)
+    # A job that stops between removing a year's old files and adding the new ones leaves the year empty.
+    spark.read.parquet(fact).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(fact)
+    nightly.refresh_increment(spark, history, night, night, fact)
+    want = fact_prices(history, night)
+    assert spark.read.parquet(fact).select(*want.columns).exceptAll(want).count() == 0
+    assert spark.read.parquet(fact).count() == 4
+
+
+def _empty_file(spark, run_id, landing):
+    spark.createDataFrame([], NIGHTLY_BARS).drop("run_id").coalesce(1).write.parquet(f"{landing}/run_id={run_id}")
+
+
+def test_an_empty_run_fails_once_beside_complete_runs(spark, scratch):
+    import pytest
+
+    landing, raw, ckpt = (os.path.join(scratch, p) for p in ("landing", "raw", "ckpt"))
+    _land(spark, [_night("ABC", 2, 10.0, "20241203T210000Z-b000000", "2024-12-03")], landing)
+    _empty_file(spark, "20241203T210000Z-b000001", landing)  # an empty batch of a run with rows is no failure
+    assert nightly.ingest_nightly(spark, landing, raw, ckpt).count() == 1
+    _empty_file(spark, "20241204T210000Z-b000000", landing)
+    _land(spark, [_night("ABC", 4, 10.0, "20241205T210000Z-b000000", "2024-12-05")], landing)
+    with pytest.raises(ValueError, match="20241204T210000Z"):
+        nightly.ingest_nightly(spark, landing, raw, ckpt)
+    assert nightly.read_raw(spark, raw).count() == 2  # the run beside it was appended
+    assert nightly.ingest_nightly(spark, landing, raw, ckpt).count() == 2  # and the next start goes on
+
+
+def test_reject_lists_follow_a_run_over_its_batches(spark, scratch):
+    landing, raw, ckpt, rejects = (os.path.join(scratch, p) for p in ("landing", "raw", "ckpt", "rejects"))
+    members = spark.createDataFrame([("ABC", "Made-up Co", "X", None, "2024-12-01")], CONSTITUENTS)
+    run = "20241203T210000Z"
+
+    def listed():
+        return sorted(r.value for r in spark.read.text(rejects).select("value").collect())
+
+    _land(spark, [_night(t, 2, 10.0, f"{run}-b000000", "2024-12-03") for t in ("SPY", "AGG", "GLD", "BIL")], landing)
+    nightly.ingest_nightly(spark, landing, raw, ckpt, rejects, members, table="raw_made_up_bars")
+    assert listed() == ["ABC", "VXUS"]
+    _land(spark, [_night(t, 2, 10.0, f"{run}-b000001", "2024-12-03") for t in ("ABC", "VXUS")], landing)
+    nightly.ingest_nightly(spark, landing, raw, ckpt, rejects, members, table="raw_made_up_bars")
+    assert listed() == [] and spark.table("raw_made_up_bars").count() == 6
+    # A second table folder under the same name shows its own rows.
+    other = os.path.join(scratch, "other")
+    _land(spark, [_night("ABC", 2, 10.0, f"{run}-b000000", "2024-12-03")], f"{other}/landing")
+    nightly.ingest_nightly(spark, f"{other}/landing", f"{other}/raw", f"{other}/ckpt", table="raw_made_up_bars")
+    assert spark.table("raw_made_up_bars").count() == 1
