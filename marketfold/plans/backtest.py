@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +27,10 @@ from marketfold.constants import (
     TURNOVER_COST_RATE,
 )
 from marketfold.operators.rolling import equity_curve
+from marketfold.plans.curate import fact_factor_returns
 from marketfold.plans.risk import RiskModel
 from marketfold.session import materialize
+from marketfold.sources.raw import read_table
 
 
 def backtest_days(wide: DataFrame, weights: DataFrame, assets: tuple[str, ...] = FUNDS) -> DataFrame:
@@ -182,6 +186,44 @@ def fact_metrics(net: DataFrame, gross: DataFrame, tier_names: DataFrame) -> Dat
     )
 
 
+FACTORS = ("mkt_rf", "smb", "hml")
+MISSING_FACTOR = -99.99
+
+
+def _regressed(months: pd.DataFrame) -> pd.DataFrame:
+    """Least squares of one series' monthly excess returns on the factors; a series has a few hundred months."""
+    x = np.column_stack([np.ones(len(months)), months[list(FACTORS)].to_numpy(float)])
+    y = months["excess"].to_numpy(float)
+    found = [None] * 5
+    if len(y) >= 5 and np.linalg.matrix_rank(x) == x.shape[1]:
+        fit = np.linalg.lstsq(x, y, rcond=None)[0]
+        spread = ((y - y.mean()) ** 2).sum()
+        found = [*fit, 1 - ((y - x @ fit) ** 2).sum() / spread if spread > 1e-24 else None]
+    return pd.DataFrame([[months["tier_key"].iloc[0], len(y), *found]])
+
+
+def factor_exposures(curves: DataFrame, factors: DataFrame) -> DataFrame:
+    """Regression of each series' monthly excess return on the market factors.
+
+    A series' first and last months are partial and left out, and so are
+    months without all factors. With fewer than 5 months or dependent factors
+    the coefficients are null.
+    """
+    month = F.trunc("price_date", "month").alias("month")
+    monthly = curves.groupBy("tier_key", month).agg((F.product(F.col("daily_return") + 1) - 1).alias("r"))
+    series = Window.partitionBy("tier_key")
+    whole = monthly.select("*", F.min("month").over(series).alias("first"), F.max("month").over(series).alias("last"))
+    names = [*FACTORS, "rf"]
+    known = factors.where(" and ".join(f"{c} is not null and not isnan({c}) and {c} <> {MISSING_FACTOR}" for c in names))
+    rates = known.select(F.trunc("month_end_date", "month").alias("month"), *((F.col(c) / 100).alias(c) for c in names))
+    rows = whole.where("month > first and month < last").join(rates, "month", "left").select(
+        "tier_key", *FACTORS, (F.col("r") - F.col("rf")).alias("excess")
+    )
+    schema = "tier_key int, n_months bigint, alpha double, beta_mkt double, beta_smb double, beta_hml double, r_squared double"
+    fitted = rows.where("excess is not null").groupBy("tier_key").applyInPandas(_regressed, schema)
+    return curves.select("tier_key").distinct().join(fitted, "tier_key", "left").withColumn("n_months", F.coalesce("n_months", F.lit(0).cast("bigint")))
+
+
 class Backtest:
     """The backtest of one set of target weights over the fund panel."""
 
@@ -253,3 +295,8 @@ def build_performance_metrics(spark: SparkSession, root: str) -> DataFrame:
 def build_baseline_allocation_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Metrics table of the whole backtest with persistence forecasts."""
     return baseline_backtest(spark, root).metrics()
+
+
+def build_factor_exposures(spark: SparkSession, root: str) -> DataFrame:
+    """Market factor exposures of every tier and the benchmark."""
+    return factor_exposures(baseline_backtest(spark, root).curves(True), fact_factor_returns(read_table(spark, root, "factor_rows")))

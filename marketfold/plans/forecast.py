@@ -2,53 +2,57 @@
 and the tier weights, backtest and reports built from them.
 
 The pooled model is an MLlib ``GBTRegressor`` trained on the time split. The
-walk-forward forecast refits at every usable rebalance date on strictly
-earlier rows: each training row is exploded to the folds whose date lies
-after it (fold dates are one per month, broadcast as a small array), and
-each fold trains and scores in its own ``applyInPandas`` group, so folds run
-in parallel instead of one after another.
+walk-forward forecast refits the same regressor at every usable rebalance date
+on strictly earlier rows, several fits at a time. As that takes hours for many
+dates, the jobs built on a forecast take it as an input, and use the trailing
+volatility where none is given.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfold.constants import BENCHMARK_BACKTEST_NAME, FEATURES, LABEL, ML_ASSETS
-from marketfold.operators.boosting import fit_predict
 from marketfold.plans.backtest import Backtest, performance_metrics
 from marketfold.plans.features import features_complete
-from marketfold.plans.profiles import load_user_profiles
+from marketfold.plans.profiles import build_dim_user_profile, load_user_profiles
 from marketfold.plans.publish import publish
 from marketfold.plans.risk import RiskModel, complete_vols, covariance, reported
 from marketfold.session import materialize
+from marketfold.sources.raw import table_version
 
 GBT_PARAMS = dict(maxIter=300, maxDepth=4, stepSize=0.03, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42)
+TRAIN_PARTITIONS = 4
 
 
-def fit_pooled_model(split: DataFrame, rows_per_partition: int = 100_000):
-    """Pooled boosted-tree regressor of the forward volatility on the 'train' rows.
+def fit_regressor(train: DataFrame, partitions: int = TRAIN_PARTITIONS, **params):
+    """Boosted-tree regressor of the forward volatility on complete ``train`` rows.
 
     Boosting passes over its input once per tree, so the assembled rows are
-    cached, in as many partitions as their count calls for: many small
-    partitions only add scheduling work to each of the 300 passes.
+    cached. Rows are sampled per partition: ``partitions`` belongs to the
+    model's settings, and rows are dealt to them by ticker and date, so a fit
+    does not depend on the cluster.
     """
-    train = split.where(F.col("split") == "train")
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(train).select("features", LABEL)
-    n = assembled.count()
-    sc = split.sparkSession.sparkContext
-    parts = min(sc.defaultParallelism, max(2, -(-n // rows_per_partition)))
-    data = assembled.repartition(parts).cache()
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(train)
+    dealt = assembled.repartition(partitions, "ticker", "price_date").sortWithinPartitions("ticker", "price_date")
+    data = dealt.select("features", LABEL).cache()
     try:
-        gbt = GBTRegressor(labelCol=LABEL, featuresCol="features", lossType="squared", **GBT_PARAMS)
-        return gbt.fit(data)
+        return GBTRegressor(labelCol=LABEL, featuresCol="features", lossType="squared", **{**GBT_PARAMS, **params}).fit(data)
     finally:
         data.unpersist()
 
 
+def fit_pooled_model(split: DataFrame):
+    """The regressor of all funds' 'train' rows."""
+    return fit_regressor(split.where(F.col("split") == "train"))
+
+
 def score_test(model, split: DataFrame) -> DataFrame:
     """Model predictions on the 'test' rows, next to the label and the baseline."""
     test = split.where(F.col("split") == "test")
@@ -105,44 +109,27 @@ def errors_by_asset(scored: DataFrame) -> DataFrame:
     )
 
 
-def _fold_schema() -> str:
-    return "rebal_date date, ticker string, vol_21 double, vol_hat_ml double"
-
+def walk_forward_forecast(training: DataFrame, features: DataFrame, coverage: DataFrame, at_once: int = 8, **params) -> DataFrame:
+    """Refit at each usable date on rows strictly before it and forecast that date's funds.
 
-def _fit_fold(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    train = pdf[pdf["role"] == "train"]
-    score = pdf[pdf["role"] == "score"]
-    if score.empty or train.empty:
-        return pd.DataFrame(columns=["rebal_date", "ticker", "vol_21", "vol_hat_ml"])
-    x = train[list(FEATURES)].to_numpy(dtype=float)
-    y = train[LABEL].to_numpy(dtype=float)
-    pred = fit_predict(x, y, score[list(FEATURES)].to_numpy(dtype=float))
-    return pd.DataFrame(
-        {"rebal_date": key[0], "ticker": score["ticker"].to_numpy(), "vol_21": score["vol_21"].to_numpy(), "vol_hat_ml": pred}
-    )
+    ``training`` and ``features`` are read once per date and should be
+    materialised. ``at_once`` fits share the cluster; ``params`` replace the
+    regressor's settings.
+    """
+    dates = sorted(r[0] for r in coverage.where(F.col("status") == "usable").select("rebal_date").collect())  # one a month
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
+    def forecast(day) -> DataFrame:
+        model = fit_regressor(training.where(F.col("price_date") < F.lit(day)), **params)
+        rows = features.where(features_complete() & (F.col("price_date") == F.lit(day)))
+        return materialize(
+            model.transform(assembler.transform(rows)).select(F.col("price_date").alias("rebal_date"), "ticker", "vol_21", F.col("prediction").alias("vol_hat_ml"))
+        )
 
-def walk_forward_forecast(training: DataFrame, features: DataFrame, coverage: DataFrame) -> DataFrame:
-    """Refit at each usable date on rows strictly before it and forecast that date's funds."""
-    usable = coverage.where(F.col("status") == "usable").select("rebal_date")
-    dates = sorted(r[0] for r in usable.collect())
-    fold_dates = F.array(*[F.lit(d) for d in dates]) if dates else F.array().cast("array<date>")
-    cols = ["ticker", "price_date", *FEATURES, LABEL]
-    train = training.select(*cols).select(
-        "*", F.explode(F.filter(fold_dates, lambda t: t > F.col("price_date"))).alias("rebal_date")
-    ).withColumn("role", F.lit("train"))
-    score = (
-        features.where(features_complete())
-        .join(usable.withColumnRenamed("rebal_date", "price_date"), "price_date")
-        .select(*cols)
-        .withColumn("rebal_date", F.col("price_date"))
-        .withColumn("role", F.lit("score"))
-    )
-    # One fold is one model fit: spread folds over explicit partitions, which
-    # adaptive execution does not coalesce into a single task.
-    parts = max(1, training.sparkSession.sparkContext.defaultParallelism * 2)
-    stacked = train.unionByName(score).repartition(parts, "rebal_date")
-    return stacked.groupBy("rebal_date").applyInPandas(_fit_fold, _fold_schema())
+    with ThreadPoolExecutor(at_once) as pool:
+        found = list(pool.map(forecast, dates))
+    empty = training.sparkSession.createDataFrame([], "rebal_date date, ticker string, vol_21 double, vol_hat_ml double")
+    return reduce(DataFrame.unionByName, found, empty)
 
 
 def hybrid_forecast(walk: DataFrame, ml_assets: tuple[str, ...] = ML_ASSETS) -> DataFrame:
@@ -159,12 +146,14 @@ def hybrid_forecast(walk: DataFrame, ml_assets: tuple[str, ...] = ML_ASSETS) ->
 # --------------------------------------------------------------------------
 # per-session cache of the expensive intermediates
 
-_CACHE: dict[tuple[int, str, str], object] = {}
+INPUTS = ("fund_history", "benchmark_history", "nightly_bars")
+_CACHE: dict[tuple[str, str, str], object] = {}
 
 
 def _cached(spark: SparkSession, root: str, name: str, build):
-    # Keyed by the application id: a new session never sees another's results.
-    key = (spark.sparkContext.applicationId, root, name)
+    # Keyed by the application, so that no session sees another's results, and
+    # by the files of the inputs, so that newly landed data is noticed.
+    key = (spark.sparkContext.applicationId, table_version(spark, root, INPUTS), name)
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]
@@ -179,22 +168,22 @@ def pooled_model(spark: SparkSession, root: str):
     return _cached(spark, root, "pooled", lambda: (fit_pooled_model(rm.fs.split()), materialize(rm.fs.split())))
 
 
-def walk_forward(spark: SparkSession, root: str) -> DataFrame:
-    rm = risk_model(spark, root)
-    cov = rm.fs.coverage()
-    return _cached(spark, root, "walk", lambda: materialize(walk_forward_forecast(rm.fs.training, rm.fs.features, cov)))
+def default_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The trailing volatility in the place of a walk-forward forecast."""
+    vols = risk_model(spark, root).vols
+    return vols.select("rebal_date", "ticker", F.col("vol").alias("vol_21"), F.col("vol").alias("vol_hat_ml"))
 
 
-def tier_weights(spark: SparkSession, root: str) -> DataFrame:
+def tier_weights(spark: SparkSession, root: str, forecast: DataFrame | None = None) -> DataFrame:
     """Optimal weights from hybrid forecasts and shrunk correlations, with status."""
     rm = risk_model(spark, root)
 
     def build():
-        hyb = hybrid_forecast(walk_forward(spark, root))
+        hyb = hybrid_forecast(default_forecast(spark, root) if forecast is None else forecast)
         vols = hyb.select("rebal_date", "ticker", F.col("vol_hat").alias("vol"))
         return rm.weights(covariance(rm.corr, complete_vols(vols)))
 
-    return _cached(spark, root, "weights", build)
+    return build() if forecast is not None else _cached(spark, root, "weights", build)
 
 
 def ml_backtest(spark: SparkSession, root: str) -> Backtest:
@@ -295,13 +284,13 @@ def investor_growth_paths(profiles: DataFrame, backtest: DataFrame) -> DataFrame
     )
 
 
+RESULT_TABLES = ("dim_user_profile", "fact_tier_weights", "fact_backtest", "fact_metrics")
+
+
 def result_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each persisted result table."""
     counts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 # --------------------------------------------------------------------------
@@ -332,14 +321,9 @@ def build_errors_by_asset(spark: SparkSession, root: str) -> DataFrame:
     return errors_by_asset(score_test(model, split))
 
 
-def build_walk_forward_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Model refitted at each usable date, forecasting that date's funds."""
-    return walk_forward(spark, root)
-
-
-def build_hybrid_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Hybrid volatility forecast per rebalance date and fund."""
-    return hybrid_forecast(walk_forward(spark, root))
+def build_hybrid_forecast(spark: SparkSession, root: str, forecast: DataFrame | None = None) -> DataFrame:
+    """Hybrid volatility forecast per rebalance date and fund, from ``forecast`` or the trailing volatility."""
+    return hybrid_forecast(default_forecast(spark, root) if forecast is None else forecast)
 
 
 def build_fact_tier_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -397,13 +381,6 @@ def build_investor_growth_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_result_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of the four result tables."""
-    return result_row_counts(
-        {
-            "dim_user_profile": load_user_profiles(spark, root),
-            "fact_tier_weights": fact_tier_weights(spark, root),
-            "fact_backtest": fact_backtest(spark, root),
-            "fact_metrics": ml_backtest(spark, root).metrics(),
-        }
-    )
-
+    """Row counts of the four result tables, each read back from the files that a run published."""
+    built = (build_dim_user_profile, build_fact_tier_weights, build_fact_backtest, build_fact_metrics)
+    return result_row_counts({name: build(spark, root) for name, build in zip(RESULT_TABLES, built)})

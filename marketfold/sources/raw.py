@@ -24,6 +24,18 @@ def read_table(spark: SparkSession, root: str, name: str, *, keep_nan: bool = Fa
     return df if keep_nan else without_nan(df)
 
 
+def table_version(spark: SparkSession, root: str, names: tuple[str, ...]) -> str:
+    """A text that changes whenever files of the raw tables ``names`` are added, removed or written anew."""
+    found = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 CORRUPT = "_corrupt_record"
 
 

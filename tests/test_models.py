@@ -2,49 +2,47 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
-import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketfold.constants import FUNDS
-from marketfold.operators.boosting import fit_predict
+from marketfold.constants import FEATURES, FUNDS, LABEL
 from marketfold.plans import forecast
 from tests.conftest import data_root
 
 
-def test_fold_boosting_learns_and_is_deterministic():
-    rng = np.random.default_rng(5)
-    x = rng.normal(size=(3000, 5))
-    y = np.abs(x[:, 0]) + 0.1 * rng.normal(size=3000)
-    p1 = fit_predict(x[:2500], y[:2500], x[2500:])
-    p2 = fit_predict(x[:2500], y[:2500], x[2500:])
-    assert np.array_equal(p1, p2)
-    assert np.sqrt(np.mean((p1 - y[2500:]) ** 2)) < 0.5 * np.std(y[2500:])
-    same = fit_predict(x[:2500], y[:2500], np.repeat(x[2500:2501], 3, axis=0))
-    assert same[0] == same[1] == same[2]
-
-
 @pytest.fixture(scope="module")
 def root():
     return data_root("sf0.001")
 
 
-def test_walk_forward_and_hybrid(spark, root):
-    walk = forecast.build_walk_forward_forecast(spark, root)
-    rows = walk.collect()
-    assert rows and all(math.isfinite(r.vol_hat_ml) for r in rows)
-    cov = forecast.risk_model(spark, root).fs.coverage().where(F.col("status") == "usable")
-    assert walk.select("rebal_date").distinct().count() == cov.count()
-    hyb = {(r.rebal_date, r.ticker): r for r in forecast.build_hybrid_forecast(spark, root).collect()}
-    for r in rows:
-        h = hyb[(r.rebal_date, r.ticker)]
-        if r.ticker in ("SPY", "GLD", "VXUS"):
-            assert h.source == "ml" and h.vol_hat == r.vol_hat_ml
-        else:
-            assert h.source == "baseline" and h.vol_hat == r.vol_21
+def test_walk_forward_refits_on_earlier_rows_only(spark):
+    # Made-up features: the label equals the trailing volatility until 2024-03-01 and is ten times that from then on.
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(90)]
+    rows = [
+        (t, d, *(0.01 * (i % 7 + 1) + k / 1e3 for k in range(len(FEATURES))), 0.01 * (i % 7 + 1) * (10 if d >= dt.date(2024, 3, 1) else 1))
+        for t in FUNDS
+        for i, d in enumerate(days)
+    ]
+    schema = "ticker string, price_date date, " + ", ".join(f"{c} double" for c in (*FEATURES, LABEL))
+    table = spark.createDataFrame(rows, schema)
+    coverage = spark.createDataFrame([(dt.date(2024, 3, 1), "usable"), (dt.date(2024, 2, 1), "skipped"), (dt.date(2024, 3, 29), "usable")], "rebal_date date, status string")
+    walk = forecast.walk_forward_forecast(table, table, coverage, maxIter=5, stepSize=0.3)
+    found = {(r.rebal_date, r.ticker): r for r in walk.collect()}
+    assert len(found) == 2 * len(FUNDS) and all(math.isfinite(r.vol_hat_ml) for r in found.values())
+    assert found[(dt.date(2024, 3, 1), "SPY")].vol_hat_ml < 0.08 < found[(dt.date(2024, 3, 29), "SPY")].vol_hat_ml
+    hybrid = {r.ticker: r for r in forecast.hybrid_forecast(walk.where("rebal_date = '2024-03-29'")).collect()}
+    assert hybrid["GLD"].source == "ml" and hybrid["GLD"].vol_hat == found[(dt.date(2024, 3, 29), "GLD")].vol_hat_ml
+    assert hybrid["BIL"].source == "baseline" and hybrid["BIL"].vol_hat == found[(dt.date(2024, 3, 29), "BIL")].vol_21
+
+
+def test_default_forecast_is_the_trailing_volatility(spark, root):
+    rows = forecast.build_hybrid_forecast(spark, root).collect()
+    usable = forecast.risk_model(spark, root).fs.coverage().where(F.col("status") == "usable").count()
+    assert len(rows) == usable * len(FUNDS) and all(r.vol_hat > 0 for r in rows)
 
 
 def test_tier_weights_are_feasible(spark, root):
