@@ -42,21 +42,27 @@ def backtest_days(wide: DataFrame, weights: DataFrame, assets: tuple[str, ...] =
     return wide.where(complete & (F.col("price_date") >= first)).select("price_date")
 
 
-def asof_rebalance(days: DataFrame, weights: DataFrame) -> DataFrame:
+def asof_rebalance(days: DataFrame, weights: DataFrame, lag: int = 0) -> DataFrame:
     """Latest optimal rebalance on or before each backtest day, per tier.
 
     A period runs from a rebalance date to the day before the next one; its
-    calendar days are exploded and equi-joined to the trading days.
+    calendar days are exploded and equi-joined to the trading days. With
+    ``lag`` both ends move by that many days, so with 1 the weights of a date
+    first earn the next backtest day's return.
     """
     rebals = weights.where(F.col("status") == "optimal").select("tier_key", "rebal_date").distinct()
     last_day = days.select(F.max("price_date")).scalar()
     nxt = F.lead("rebal_date").over(Window.partitionBy("tier_key").orderBy("rebal_date"))
-    periods = rebals.withColumn("period_end", F.coalesce(F.date_sub(nxt, 1), last_day))
-    spread = periods.where(F.col("period_end") >= F.col("rebal_date")).select(
-        "tier_key", "rebal_date", F.explode(F.sequence("rebal_date", "period_end")).alias("price_date")
+    start = F.date_add("rebal_date", lag)
+    periods = rebals.withColumn("period_end", F.coalesce(F.date_add(nxt, lag - 1), last_day))
+    spread = periods.where(F.col("period_end") >= start).select(
+        "tier_key", "rebal_date", F.explode(F.sequence(start, "period_end")).alias("price_date")
     )
+    begins = F.col("rebal_date")
+    if lag:
+        begins = F.min("price_date").over(Window.partitionBy("tier_key", "rebal_date"))
     return spread.join(days, "price_date").select(
-        "tier_key", "price_date", "rebal_date", (F.col("price_date") == F.col("rebal_date")).alias("is_rebalance")
+        "tier_key", "price_date", "rebal_date", (F.col("price_date") == begins).alias("is_rebalance")
     )
 
 
@@ -115,9 +121,8 @@ def turnover_costs(
             F.when(F.count("prev_drifted") > 0, F.sum(F.abs(F.col("weight") - F.col("prev_drifted")))).alias("turn")
         )
     )
-    out = gross.join(turn, ["tier_key", "rebal_date"], "left")
-    is_reb = F.col("price_date") == F.col("rebal_date")
-    turnover = F.when(is_reb, F.coalesce("turn", F.lit(0.0))).otherwise(F.lit(0.0))
+    out = gross.join(turn, ["tier_key", "rebal_date"], "left").join(asof, ["tier_key", "price_date", "rebal_date"])
+    turnover = F.when(F.col("is_rebalance"), F.coalesce("turn", F.lit(0.0))).otherwise(F.lit(0.0))
     return out.select(
         "tier_key",
         "price_date",
@@ -186,6 +191,22 @@ def fact_metrics(net: DataFrame, gross: DataFrame, tier_names: DataFrame) -> Dat
     )
 
 
+def execution_lag_impact(days: DataFrame, weights: DataFrame, panel: DataFrame) -> DataFrame:
+    """Performance of each tier if new weights earn the return of their own date (lag 0) or the next day's (lag 1).
+
+    Both are summarised over the tier's backtest days after its first rebalance.
+    """
+    first = weights.where(F.col("status") == "optimal").groupBy("tier_key").agg(F.min("rebal_date").alias("first"))
+    found = []
+    for lag in (0, 1):
+        costs = turnover_costs(asof_rebalance(days, weights, lag), weights, panel)
+        returns = costs.join(first, "tier_key").where("price_date > first").select("tier_key", "price_date", F.col("net_return").alias("daily_return"))
+        metrics = performance_metrics(equity_curve(returns, "tier_key", "price_date"))
+        found.append(metrics.withColumn("execution_lag", F.lit(lag)))
+    measures = [c for c in metrics.columns if c != "tier_key"]
+    return found[0].unionByName(found[1]).select("tier_key", "execution_lag", *measures)
+
+
 FACTORS = ("mkt_rf", "smb", "hml")
 MISSING_FACTOR = -99.99
 
@@ -300,3 +321,9 @@ def build_baseline_allocation_backtest(spark: SparkSession, root: str) -> DataFr
 def build_factor_exposures(spark: SparkSession, root: str) -> DataFrame:
     """Market factor exposures of every tier and the benchmark."""
     return factor_exposures(baseline_backtest(spark, root).curves(True), fact_factor_returns(read_table(spark, root, "factor_rows")))
+
+
+def build_execution_lag_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How much each tier's performance rests on trading at once."""
+    test = baseline_backtest(spark, root)
+    return execution_lag_impact(test.days, test.weights, test.risk.fs.panel)

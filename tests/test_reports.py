@@ -180,3 +180,15 @@ def test_factor_exposures_of_the_market_itself(spark):
     assert found[1].n_months == 9  # without the first and last months and the one that lacks a rate
     assert tuple(found[1])[2:] == pytest.approx((0.0, 1.0, 0.0, 0.0, 1.0), abs=1e-9)
     assert found[2].n_months == 1 and found[2].alpha is None
+
+
+def test_execution_lag_moves_returns_and_costs_by_a_day(spark):
+    days = [D(2024, 1, d) for d in (2, 3, 4, 5)]
+    returns = {"A": (0.0, 0.1, 0.2, 0.0), "B": (0.0, 0.0, 0.0, 0.1)}
+    panel = spark.createDataFrame([(t, d, r) for t, rs in returns.items() for d, r in zip(days, rs)], "ticker string, price_date date, daily_return double")
+    targets = [(1, days[k], t, float(t == held), "optimal") for k, held in ((0, "A"), (2, "B")) for t in "AB"]
+    weights = spark.createDataFrame(targets, "tier_key int, rebal_date date, ticker string, weight double, status string")
+    found = {r.execution_lag: r for r in backtest.execution_lag_impact(panel.select("price_date").distinct(), weights, panel).collect()}
+    assert found[0].n_days == found[1].n_days == 3
+    assert found[0].cumulative_return == pytest.approx(1.1 * (1 - 0.002) * 1.1 - 1)
+    assert found[1].cumulative_return == pytest.approx(1.1 * 1.2 * (1.1 - 0.002) - 1)
