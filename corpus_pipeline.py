@@ -16,6 +16,7 @@ from marketfold.llm.line_dedup import LineIndex
 from marketfold.llm.ngram_join import near_duplicates
 from marketfold.llm.packing import pack_documents
 from marketfold.llm.quality import fitted_model, good_documents
+from marketfold.llm.tables import write_table
 from marketfold.llm.tokens import word_tokenizer_path
 from marketfold.session import scratch_path
 
@@ -37,7 +38,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, once."""
+    """The document with the smallest id of each group of near duplicates; rows that share an id are one document."""
     others = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
@@ -66,6 +67,6 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet")
     folder = scratch_path(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, root).write.parquet(f"{folder}/{name}")
+        write_table(stage(spark, docs, root), f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.llm.batches import BY_LETTERS, Words, bounded
-from marketfold.session import scratch_path
+from marketfold.llm.tables import landed
 
 #: Words of a window.
 WINDOW = 10
@@ -91,16 +91,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, pas
     ``items`` lists the items with such windows. Null and empty texts have no
     words. Rows keep a null or repeated ``doc_id``; other columns are left out.
     """
-    spark = docs.sparkSession
     state = docs.select("doc_id", "text", F.lit(None).cast("binary").alias("hits"), F.array().cast("array<long>").alias("items"))
     for last, windows in passes(benchmark, size, pass_bytes):
         state = state.mapInArrow(
             _marking(windows, last), "doc_id long, text string, hits binary, items array<long>, n_words long, n_hit long"
         )
         if not last:
-            folder = scratch_path(spark, "benchmark-hits")
-            state.drop("n_words", "n_hit").write.parquet(folder)
-            state = spark.read.parquet(folder)
+            state = landed(state.drop("n_words", "n_hit"), "benchmark-hits")
     return state.select("doc_id", "n_words", "n_hit", "items")
 
 

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketfold.session import scratch_path
-
-
-def landed(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written below the shared folder and read back, which cuts its lineage."""
-    folder = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+from marketfold.llm.tables import landed
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marketfold.llm.batches import bounded
 from marketfold.llm.cuckoo import CuckooFilter
+from marketfold.llm.tables import write_table
 from marketfold.session import scratch_path
 
 #: Code points of the shortest key that counts.
@@ -97,7 +98,7 @@ class LineIndex:
         """The index with ``docs``, whose ids it must not hold yet."""
         target = LineIndex(self.spark, self.folder, self.shards, self.version + 1)
         fresh = f"{self.folder}/version={target.version}/inserted"
-        line_references(docs, self.shards).write.parquet(fresh)
+        write_table(line_references(docs, self.shards), fresh)
         inserted = self.spark.read.schema("shard int, high long, low long, doc_id long").parquet(fresh)
         added = inserted.groupBy(*KEY).agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
         added = added.withColumn("was", F.lit(0).cast("long"))
@@ -126,8 +127,8 @@ class LineIndex:
     def _next(self, target: LineIndex, references: DataFrame, counts: DataFrame) -> LineIndex:
         """Write the tables of ``target``; its filters are this version's with the lines that became or ceased to be shared."""
         folder = f"{self.folder}/version={target.version}"
-        references.write.parquet(f"{folder}/references")
-        counts.write.parquet(f"{folder}/counts")
+        write_table(references, f"{folder}/references")
+        write_table(counts, f"{folder}/counts")
         turned = target.counts.where("(was >= 2) <> (n_docs >= 2)").select("shard", "high", (F.col("n_docs") >= 2).alias("shared"))
 
         def turn(changes: pa.Table, held: pa.Table) -> pa.Table:
@@ -139,9 +140,8 @@ class LineIndex:
             known.insert(hashes[shared])
             return pa.table({"shard": pa.array([shard], pa.int32()), "tables": pa.array([known.dump()], pa.list_(pa.binary()))})
 
-        turned.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(
-            turn, "shard int, tables array<binary>"
-        ).write.parquet(f"{folder}/filters")
+        filters = turned.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(turn, "shard int, tables array<binary>")
+        write_table(filters, f"{folder}/filters")
         return target
 
     def dropped(self) -> DataFrame:

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfold.llm.batches import BY_SPACE, Words, bounded
-from marketfold.llm.graph import components, landed
+from marketfold.llm.graph import components
 from marketfold.llm.set_trie import SetTrie
+from marketfold.llm.tables import landed
 
 #: Words of an n-gram.
 SIZE = 5

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketfold.llm.tables import landed
 from marketfold.llm.tokens import encoded_rows, word_tokenizer_path
-from marketfold.session import scratch_path
 
 
 def length_patterns(top: int) -> np.ndarray:
@@ -225,10 +225,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: i
     ``ids_crc32``, ``sequence_id`` and ``offset``. Rows that share a doc_id, or
     have none, are packed as documents of their own.
     """
-    spark = docs.sparkSession
-    folder = scratch_path(spark, "token-pieces")
-    token_pieces(docs, tokenizer, end_id, capacity).write.parquet(folder)
-    return packed(spark.read.parquet(folder), capacity)
+    return packed(landed(token_pieces(docs, tokenizer, end_id, capacity), "token-pieces"), capacity)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfold.llm.batches import bounded
+from marketfold.llm.tables import write_table
 from marketfold.llm.tokens import id_type, token_ids, word_tokenizer_path
 from marketfold.session import scratch_path
 
@@ -80,7 +81,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     """
     spark = docs.sparkSession
     encoded = f"{folder}/encoded"
-    token_ids(docs, tokenizer, end_id).write.option("compression", "zstd").parquet(encoded)
+    write_table(token_ids(docs, tokenizer, end_id), encoded, "zstd")
     ids = spark.read.schema("doc_id long, ids binary").parquet(encoded)
     kind = id_type(tokenizer)
     ranked = token_counts(ids, kind).orderBy(F.desc("n"), "token_id").toPandas()["token_id"].to_numpy(np.int64)
@@ -108,9 +109,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             before += int(sizes.sum())
 
     ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    ordered.withColumn("part", F.spark_partition_id()).mapInArrow(
+    coded = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(
         encode, "doc_id long, part int, before long, n_tokens long, control binary, data binary"
-    ).write.option("compression", "zstd").parquet(f"{folder}/documents")
+    )
+    write_table(coded, f"{folder}/documents", "zstd")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
