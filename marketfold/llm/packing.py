@@ -147,7 +147,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(capacity + 1, np.int64)
-        part = TaskPart()
         for run, found in encoded_rows(batches, tokenizer, end_id):
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             pieces = -(-sizes // capacity)
@@ -163,25 +162,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
             nth += seen[length]
             seen += np.bincount(length, minlength=capacity + 1)
             columns = [piece.astype(np.int32), start, length, np.array(sums, np.int64), nth]
+            doc_id, part = (run.column(c).take(pa.array(row)) for c in ("doc_id", "part"))
             yield pa.RecordBatch.from_arrays(
-                [run.column("doc_id").take(pa.array(row)), *map(pa.array, columns), pa.array(np.full(len(row), part.id))],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "nth", "part"],
+                [doc_id, *map(pa.array, columns), part], ["doc_id", "piece", "start", "length", "ids_crc32", "nth", "part"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, nth long, part long"
+    return docs.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, nth long, part int"
     )
 
 
-class TaskPart:
-    """The number of the task's partition."""
-
-    def __init__(self):
-        from pyspark import TaskContext
-
-        self.id = np.int64(TaskContext.get().partitionId())
-
-
 def packed(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to written pieces with ``part``, ``nth`` and ``length``.
 

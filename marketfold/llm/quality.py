@@ -23,6 +23,8 @@ from marketfold.llm.batches import BY_SPACE, Words, bounded, utf8_bytes
 PASSAGE = 64
 #: Labelled documents that a model is fitted on, at most.
 SAMPLE = 4000
+#: Bytes of text whose characters are counted at a time; the counting takes some 20 times as much memory.
+RUN_BYTES = 2 << 20
 #: The score from which a document counts as good.
 ACCEPTED = 0.3
 
@@ -52,7 +54,8 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     head = np.minimum(words.first[row] + nth * PASSAGE, max(0, len(words.starts) - 1))
     start = np.where(nth > 0, (words.starts[head] if len(words.starts) else head) - row - 1, offsets[row])
     sizes = np.diff(np.append(start, len(raw)))
-    place = np.repeat(np.arange(len(row)) * N_CLASSES, sizes) + CLASSES[raw]
+    place = np.repeat(np.arange(len(row)) * N_CLASSES, sizes)
+    place += CLASSES[raw]
     mix = np.bincount(place, minlength=len(row) * N_CLASSES).reshape(-1, N_CLASSES) / np.maximum(1, sizes)[:, None]
     same = np.concatenate([[0, 0], np.cumsum(words.hashes[1:] == words.hashes[:-1])])
     low = words.first[row] + nth * PASSAGE
@@ -123,7 +126,7 @@ def fitted_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> At
     chosen = known.orderBy(F.xxhash64("doc_id"), "quality").limit(sample).dropDuplicates(["doc_id"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in bounded(batches, "text"):
+        for run in bounded(batches, "text", RUN_BYTES):
             x, first = passages(run.column("text"))
             bags = [x[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
             yield pa.RecordBatch.from_arrays([run.column("quality"), pa.array(bags, pa.binary())], ["quality", "bag"])
@@ -142,7 +145,7 @@ def with_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """``doc_id`` and ``score``, from 0 to 1, of each row; other columns are left out."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in bounded(batches, "text"):
+        for run in bounded(batches, "text", RUN_BYTES):
             scores = model.scores(*passages(run.column("text")))
             yield pa.RecordBatch.from_arrays([run.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
@@ -153,7 +156,7 @@ def good_documents(docs: DataFrame, model: AttentionModel, accepted: float = ACC
     """The rows of ``docs`` that score ``accepted`` or more, with all their columns."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in bounded(batches, "text"):
+        for run in bounded(batches, "text", RUN_BYTES):
             yield run.filter(pa.array(model.scores(*passages(run.column("text"))) >= accepted))
 
     return docs.mapInArrow(choose, docs.schema)

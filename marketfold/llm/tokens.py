@@ -91,7 +91,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text as an array of unsigned 32-bit integers; null counts as empty."""
-        if self.used > 1 << 24:
+        if self.used > 1 << 22:
             self._forget()
         texts = pc.fill_null(texts, "")
         odd = pc.or_(pc.match_substring(texts, "<|"), pc.match_substring(texts, "\0")).to_numpy(zero_copy_only=False)
