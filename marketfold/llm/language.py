@@ -2,6 +2,8 @@
 
 Each language has a dictionary of sample text. A text is compressed with each
 of them, and the language whose dictionary gives the fewest bytes is its own.
+A long text is compressed in pieces, each with the dictionary alone: otherwise
+its own beginning would soon serve as well as any dictionary.
 Only letters count: case, digits and marks say nothing about the language.
 """
 
@@ -22,6 +24,8 @@ from marketfold.llm.quality import held_out
 DICTIONARY, EXCERPT = 32 << 10, 1000
 #: Labelled documents of a language that excerpts are taken from, about.
 SAMPLE = 200
+#: Bytes of the pieces that long texts are compressed in, at most.
+PIECE = 2000
 #: The compression level: the first at which short texts are told apart.
 LEVEL = 6
 UNDETERMINED = "und"
@@ -42,7 +46,7 @@ class Dictionaries:
     def __init__(self, samples: dict[str, bytes]):
         self.languages = list(samples)  # the most frequent first: it wins ties
         settings = zstandard.ZstdCompressionParameters.from_level(
-            LEVEL, source_size=2000, dict_size=DICTIONARY, write_content_size=False, write_checksum=False, write_dict_id=False
+            LEVEL, source_size=PIECE, dict_size=DICTIONARY, write_content_size=False, write_checksum=False, write_dict_id=False
         )
         self.compressors = []
         for sample in samples.values():
@@ -55,7 +59,8 @@ class Dictionaries:
         if not text or not self.compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         words = letters(text)
-        sizes = [len(c.compress(words)) for c in self.compressors]
+        pieces = [words[i : i + PIECE] for i in range(0, len(words), PIECE)]
+        sizes = [sum(len(c.compress(piece)) for piece in pieces) for c in self.compressors]
         best, *others = sorted(range(len(sizes)), key=sizes.__getitem__)
         return self.languages[best], 1 - sizes[best] / sizes[others[0]] if others else 1.0
 

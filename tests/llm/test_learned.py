@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketfold.llm.language import Dictionaries, identify_languages, language_samples
+from marketfold.llm.language import DICTIONARY, Dictionaries, identify_languages, language_samples, letters
 from marketfold.llm.quality import AttentionModel, fitted_model, good_documents, held_out, passages, with_quality
 from marketfold.llm.top_k import top_matches, whole_vectors
 from marketfold.llm.transcripts import learned_model, parsed_transcripts, rendered
@@ -77,6 +77,17 @@ def test_language_on_held_out_documents(labelled):
     assert identify_languages(labelled, {}).where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_of_long_texts():
+    """All of a text counts, and the score does not depend on its length."""
+    both = Dictionaries({lang: letters(made_text(lang, 5000, 3))[:DICTIONARY] for lang in SYLLABLES})
+    xa, xb = (made_text(lang, 100_000, 4) for lang in SYLLABLES)
+    assert both.identify(xa[:70_000] + " " + xb[:500_000])[0] == "xb"
+    for lang, text in (("xa", xa), ("xb", xb)):
+        scores = [both.identify(text[:n]) for n in (2000, 20_000, 500_000)]
+        assert [found for found, _ in scores] == [lang] * 3
+        assert min(s for _, s in scores) > 0.8 * max(s for _, s in scores)
+
+
 def test_top_matches(spark):
     numbers = np.random.default_rng(2)
     vectors = numbers.normal(size=(700, 8)).round(1)
