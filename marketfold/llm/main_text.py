@@ -3,7 +3,9 @@
 Every element of a page has a density: its characters per tag, lowered by the
 share of them in links. The element whose children's densities have the
 largest sum holds the article. Parts that are marked as something else, such
-as menus, adverts, forms or reader comments, are left out from the start.
+as menus, adverts, forms or reader comments, are left out from the start. A
+name alone does not leave out the element that holds the article: wrappers
+around whole pages are called "has-sidebar" or "no-comments" too.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from math import e, log
 
 import pyarrow as pa
@@ -39,7 +42,7 @@ BLOCKS = set(
 #: Elements that end when another of their kind begins beside them, with the elements that such an end cannot cross.
 REPEATED = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
 ARTICLE = {"article", "main"}
-NOT_TEXT = set("aside button dialog footer form head menu nav".split())
+NOT_TEXT = set("aside button dialog footer head menu nav".split())
 #: Words in an element's class, id or role that mark it as no part of an article.
 NOT_ARTICLE = set(
     "ad ads advert adverts advertisement advertisements advertising alert banner breadcrumb breadcrumbs byline captcha comment comments "
@@ -49,16 +52,25 @@ NOT_ARTICLE = set(
 )
 #: Words that do so outside an article only, where they mean the site's own header.
 NOT_ARTICLE_OUTSIDE = {"header", "masthead"}
+#: Shares of the text from which an element named so holds the article: with the only <article> in it, and without.
+WITH_ARTICLE, WITHOUT = 0.5, 0.8
 
 
 def left_out(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is marked as no part of the page's article."""
+    """Whether an element is no part of the page's article, whatever it holds."""
     if tag in NOT_TEXT or tag == "header" and not in_article:
         return True
+    return bool(attributes and tag not in ARTICLE and tag not in ("html", "body") and HIDDEN.search(attributes))
+
+
+def named_otherwise(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's name says that it is no part of the article; forms count as named so."""
+    if tag == "form":
+        return True
     if not attributes or tag in ARTICLE or tag in ("html", "body"):
         return False
     words = {w.lower() for found in PURPOSE.findall(attributes) for w in NAME_PART.findall("".join(found))}
-    return bool(words & NOT_ARTICLE or not in_article and words & NOT_ARTICLE_OUTSIDE or HIDDEN.search(attributes))
+    return bool(words & NOT_ARTICLE or not in_article and words & NOT_ARTICLE_OUTSIDE)
 
 
 class Page:
@@ -66,7 +78,9 @@ class Page:
 
     def __init__(self, source: str):
         self.tags, self.parents, self.out = ["html"], [0], [False]
-        self.chars, self.links, self.in_article = [0], [False], [False]
+        self.chars, self.links = [0], [False]
+        self.in_article = [0]  # how many of ARTICLE an element is or lies in
+        self.named: list[int] = []  # elements whose name says that they are no part of the article
         self.open: Counter[str] = Counter()  # how often each tag is on the stack
         self.pieces: list[tuple[int, str]] = []  # element and text; an empty text ends a block
         stack, done = [0], 0
@@ -78,6 +92,8 @@ class Page:
                 self._close(tag, stack) if m["end"] else self._open(tag, m["attributes"], stack)
         if done < len(source):
             self._text(stack[-1], source[done:])
+        if self.named:
+            self._leave_out_named()
 
     def _text(self, at: int, text: str) -> None:
         if not self.out[at]:
@@ -101,8 +117,10 @@ class Page:
         self.parents.append(above)
         self.chars.append(0)
         self.links.append(self.links[above] or tag == "a")
-        self.in_article.append(self.in_article[above] or tag in ARTICLE)
-        self.out.append(self.out[above] or left_out(tag, attributes, self.in_article[above]))
+        self.in_article.append(self.in_article[above] + (tag in ARTICLE))
+        self.out.append(self.out[above] or left_out(tag, attributes, self.in_article[above] > 0))
+        if not self.out[-1] and named_otherwise(tag, attributes, self.in_article[above] > 0):
+            self.named.append(len(self.tags) - 1)
         if tag not in VOID:
             stack.append(len(self.tags) - 1)
             self.open[tag] += 1
@@ -124,6 +142,52 @@ class Page:
         if tag in BLOCKS:
             self.pieces.append((stack[-1], ""))
 
+    def _leave_out_named(self) -> None:
+        """Leave out the named elements, except those that hold the article; in these, the named ones are judged anew.
+
+        An element holds it if it has a <main>, or if no other <article> is
+        beside it and it has most of the text outside links.
+        """
+        n = len(self.tags)
+        plain = [0 if linked else c for c, linked in zip(self.chars, self.links)]
+        articles, mains = [0] * n, [0] * n  # with text, in each element
+        for i in range(n - 1, 0, -1):
+            if plain[i] and self.tags[i] in ARTICLE:
+                articles[i] += 1
+                mains[i] += self.tags[i] == "main"
+            up = self.parents[i]
+            plain[up] += plain[i]
+            articles[up] += articles[i]
+            mains[up] += mains[i]
+        within, named = [0] * n, set(self.named)  # the innermost named element around each, or the page
+        inner: dict[int, list[int]] = {}
+        for i in range(1, n):
+            up = self.parents[i]
+            within[i] = up if up in named else within[up]
+            if i in named:
+                inner.setdefault(within[i], []).append(i)
+
+        def ranked(i: int) -> tuple[bool, int, int]:
+            return not mains[i], -plain[i], i
+
+        judged = [ranked(i) for i in inner[0]]
+        heapify(judged)
+        text = plain[0] - sum(plain[i] for i in inner[0])
+        beside = articles[0] - sum(articles[i] for i in inner[0])
+        while judged:
+            i = judged[0][2]
+            least = WITH_ARTICLE if articles[i] and not self.in_article[i] else WITHOUT
+            if not mains[i] and (beside > self.in_article[i] or plain[i] <= least * (plain[i] + text)):
+                break
+            heappop(judged)
+            named.remove(i)
+            text += plain[i] - sum(plain[k] for k in inner.get(i, ()))
+            beside += articles[i] - sum(articles[k] for k in inner.get(i, ()))
+            for k in inner.get(i, ()):
+                heappush(judged, ranked(k))
+        for i in range(1, n):
+            self.out[i] = self.out[i] or i in named or self.out[self.parents[i]]
+
     def densities(self) -> tuple[list[float], list[float], list[int]]:
         """Of each element: its density, the sum of its children's, and the element after its last descendant."""
         n = len(self.tags)
@@ -175,7 +239,7 @@ class Page:
                 if block and (joined := " ".join("".join(block).split())):
                     blocks.append(joined)
                 block = []
-            elif inside[at]:
+            elif inside[at] and not self.out[at]:
                 block.append(text)
         return "\n\n".join(blocks)
 

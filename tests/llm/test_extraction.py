@@ -27,6 +27,21 @@ def test_only_the_article_stays(tag):
     assert Page(page).main_text() == TEXT
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class=no-comments", "div id=search-results", "form id=page", "div class=with-nav><div class=no-ads"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrappers_named_after_what_they_lack(wrapper, tag):
+    """The parts that such a wrapper holds beside the article are still left out."""
+    ends = "".join(f"</{w.split()[0]}>" for w in wrapper.split("><"))
+    page = f"<body><header>Site name</header><{wrapper}>{''.join(AROUND)}<{tag}>{ARTICLE}</{tag}>{''.join(AROUND)}{ends}<div class=ad>Buy</div></body>"
+    assert Page(page).main_text() == TEXT
+
+
+def test_long_comments_beside_an_article():
+    comments = "<section id=comments>" + "<article><p>I liked this long article very much, thank you.</p></article>" * 50 + "</section>"
+    assert Page(f"<article>{ARTICLE}</article>{comments}").main_text() == TEXT
+    assert Page(f"<div class=has-sidebar><article>{ARTICLE}</article>{comments}</div>").main_text() == TEXT
+
+
 def test_damaged_pages():
     assert Page("<article><p><b>never closed<br><p>next</article><footer>cut o").main_text() == "never closed\n\nnext"
     assert Page("just &nbsp; text").main_text() == "just text"
