@@ -222,14 +222,12 @@ class Page:
         path = [best]
         while path[-1]:
             path.append(self.parents[path[-1]])
-        article = next((i for i in path if self.tags[i] in ARTICLE), None)
-        if article is not None:
-            held = [(article, ends[article])]
-        else:
-            # What stands beside the way to the body and is as dense as the thinnest part of it belongs to the article.
-            least, way = min(density[i] for i in path), set(path)
-            beside = (i for i in range(1, len(density)) if self.parents[i] in way and i not in way and density[i] >= least > 0)
-            held = [(best, ends[best]), *((i, ends[i]) for i in beside), *((i, i + 1) for i in path[1:])]
+        # The outermost <article> or <main> around the densest element counts as a whole.
+        whole = next((i for i in reversed(path) if self.tags[i] in ARTICLE), best)
+        # What stands beside the way to the body and is as dense as the thinnest part of it belongs to the article.
+        least, way = min(density[i] for i in path), set(path)
+        beside = (i for i in range(1, len(density)) if self.parents[i] in way and i not in way and density[i] >= least > 0)
+        held = [(whole, ends[whole]), *((i, ends[i]) for i in beside), *((i, i + 1) for i in path[1:])]
         inside = bytearray(len(density))
         for a, b in held:
             inside[a:b] = b"\1" * (b - a)

@@ -42,6 +42,21 @@ def test_long_comments_beside_an_article():
     assert Page(f"<div class=has-sidebar><article>{ARTICLE}</article>{comments}</div>").main_text() == TEXT
 
 
+def test_articles_of_several_parts():
+    long = "A sentence of the article that says a little more than the one before it. " * 4
+    parts = [f"{k}. {long}".strip() for k in range(4)]
+    whole = "\n\n".join(parts)
+    first, *others = (f"<p>{part}</p>" for part in parts)
+    around = "".join(AROUND)
+    for page in (
+        f"<main><h1>{parts[0]}</h1><article>{''.join(others)}</article></main>",
+        f"<article>{first}<article>{''.join(others)}</article></article>",
+        "".join(f"<article><p>{part}</p></article>" for part in parts),
+        f"{first}<article>{''.join(others)}</article>",
+    ):
+        assert Page(f"<body>{around}{page}{around}</body>").main_text() == whole
+
+
 def test_damaged_pages():
     assert Page("<article><p><b>never closed<br><p>next</article><footer>cut o").main_text() == "never closed\n\nnext"
     assert Page("just &nbsp; text").main_text() == "just text"
