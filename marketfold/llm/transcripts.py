@@ -89,25 +89,30 @@ class TurnModel:
         return path[::-1]
 
     def turns(self, transcript: str | None) -> list[tuple[str, str]]:
-        """Role and text of each turn; none for null and blank transcripts."""
-        texts, markers, looks, gaps, gap = [], [], [], [], False
+        """Role and text of each turn; none for null and blank transcripts.
+
+        Only the line that begins a turn loses its marker: elsewhere "Answer: 42" or "(a) this" is text.
+        """
+        lines, starts, markers, gaps, gap = [], [], [], [], False
         for line in (transcript or "").split("\n"):
             if not line.strip():
-                gap = bool(texts)
+                gap = bool(lines)
                 continue
             role, at = marker(line)
             markers.append(role)
-            looks.append(look(line[at:], gap))
-            texts.append(line[at:])
+            lines.append(line)
+            starts.append(line[at:])
             gaps.append(gap)
             gap = False
+        if not lines:
+            return []
         found: list[tuple[str, list[str]]] = []
-        for state, text, gap in zip(self.states(markers, looks) if texts else [], texts, gaps):
+        for state, line, start, gap in zip(self.states(markers, list(map(look, starts, gaps))), lines, starts, gaps):
             if state % 2 == 0 or not found:
-                found.append((ROLES[state // 2], [text]))
+                found.append((ROLES[state // 2], [start]))
             else:
-                found[-1][1].extend(["", text] if gap else [text])
-        return [(role, "\n".join(lines).strip()) for role, lines in found]
+                found[-1][1].extend(["", line] if gap else [line])
+        return [(role, "\n".join(text).strip()) for role, text in found]
 
 
 def rendered(turns: list[tuple[str, str]]) -> str:

@@ -12,7 +12,7 @@ import corpus_pipeline
 from marketfold.llm.language import DICTIONARY, Dictionaries, identify_languages, language_samples, letters
 from marketfold.llm.quality import AttentionModel, fitted_model, good_documents, held_out, passages, with_quality
 from marketfold.llm.top_k import top_matches, whole_vectors
-from marketfold.llm.transcripts import learned_model, parsed_transcripts, rendered
+from marketfold.llm.transcripts import TurnModel, learned_model, parsed_transcripts, rendered
 
 SYLLABLES = {"xa": "ka mo ti ru ne sol", "xb": "bre schu pfen gut lich zor"}
 
@@ -125,6 +125,15 @@ def test_transcripts(spark):
     assert found[100].n_turns == found[101].n_turns == 0
 
 
+def test_lines_within_a_turn_keep_what_looks_like_a_marker():
+    # Counts and chat turns are made up: users and assistants alternate, and assistants write more lines.
+    follow = np.array([[0, 1, 0], [0, 0, 1], [0, 1, 0], [0, 1, 0]]) * 100_000
+    model = TurnModel(follow, np.ones((6, 16)), np.array([[1, 9], [1, 9], [2, 1]]) * 100_000)
+    for question, answer in (("Which one?\nContext: sums.", "The first."), ("Which one?", "This:\n(a) first option"), ("Why?", "So:\n  <a> link"), ("How many?", "Well.\nAnswer: 42")):
+        chat = [("user", question), ("assistant", answer), ("user", "Why?"), ("assistant", "Because.")]
+        assert model.turns("\n".join({"user": "User: ", "assistant": "Assistant: "}[role] + text for role, text in chat)) == chat
+
+
 def test_pipeline_keeps_clean_documents(spark, labelled, scratch):
     copy, passage = made_text("xa", 120, 501), made_text("xb", 30, 502)
     extra = [(2000, copy, "xa"), (2001, copy + " more", "xa"), (2002, f"{made_text('xb', 50, 503)} {passage}", "xb"), (2003, made_text("xa", 80, 504), "xa")]
