@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from marketfold.llm.batches import BY_LETTERS, Words, bounded
 from marketfold.llm.tables import landed
@@ -129,36 +130,63 @@ def _marking(windows: WindowSet, last: bool):
     return mark
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, spans: bool = False, size: int = WINDOW) -> DataFrame:
+def without_benchmark(
+    docs: DataFrame, benchmark: DataFrame, spans: bool = False, size: int = WINDOW, pass_bytes: int = PASS_BYTES
+) -> DataFrame:
     """``docs`` without contaminated documents or, with ``spans``, without their contaminated spans.
 
     A span runs from the first to the last of consecutive hit words. All
     columns stay as they are, whatever their names; null texts stay.
     """
+    if spans:
+        return _without_spans(docs, benchmark, size, pass_bytes)
 
     def removing(windows: WindowSet):
         def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run in bounded(batches, "text"):
                 words, hit, _ = windows.scan(run.column("text"))
                 hits = np.diff(np.concatenate([[0], np.cumsum(hit)])[words.first])
-                if not spans:
-                    yield run.filter(pa.array(hits == 0))
-                elif hits.any():
-                    texts = run.column("text").to_pylist()
-                    for r in np.flatnonzero(hits).tolist():
-                        texts[r] = _cut(texts[r], words, hit, r)
-                    at = run.schema.get_field_index("text")
-                    yield run.set_column(at, run.schema.field(at), pa.array(texts, run.schema.field(at).type))
-                else:
-                    yield run
+                yield run.filter(pa.array(hits == 0))
 
         return remove
 
-    for _, windows in passes(benchmark, size):
+    for _, windows in passes(benchmark, size, pass_bytes):
         docs = docs.mapInArrow(removing(windows), docs.schema)
     return docs
 
 
+def _without_spans(docs: DataFrame, benchmark: DataFrame, size: int, pass_bytes: int) -> DataFrame:
+    """Every pass marks its hits on the whole text, in a column of their own; the last one cuts what any has marked."""
+    hits = "hits"
+    while hits.lower() in map(str.lower, docs.columns):
+        hits += "_"
+    marked = StructType([*docs.schema.fields, StructField(hits, BinaryType())])
+
+    def cutting(windows: WindowSet, last: bool):
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in bounded(batches, "text"):
+                words, hit, _ = windows.scan(run.column("text"))
+                bounds = list(zip(words.first[:-1].tolist(), words.first[1:].tolist()))
+                for old, (a, b) in zip(run.column(hits).to_pylist(), bounds):
+                    if old:
+                        hit[a:b] |= np.unpackbits(np.frombuffer(old, np.uint8), count=b - a).astype(bool)
+                if last:
+                    at, texts = run.schema.get_field_index("text"), run.column("text").to_pylist()
+                    texts = [_cut(t, words, hit, r) if hit[a:b].any() else t for r, (t, (a, b)) in enumerate(zip(texts, bounds))]
+                    changed = pa.array(texts, run.schema.field(at).type)
+                else:
+                    at = run.schema.get_field_index(hits)
+                    changed = pa.array([np.packbits(hit[a:b]).tobytes() if hit[a:b].any() else None for a, b in bounds], run.schema.field(at).type)
+                yield run.set_column(at, run.schema.field(at), changed)
+
+        return cut
+
+    found = docs.withColumn(hits, F.lit(None).cast("binary"))
+    for last, windows in passes(benchmark, size, pass_bytes):
+        found = found.mapInArrow(cutting(windows, last), marked)
+    return found.drop(hits)
+
+
 def _cut(text: str, words: Words, hit: np.ndarray, row: int) -> str:
     """The text without the spans of its hit words."""
     a, b = words.first[row], words.first[row + 1]

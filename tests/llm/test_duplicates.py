@@ -146,3 +146,15 @@ def test_contamination(spark, docs, no_docs, rows, benchmark_rows):
     cut = without_benchmark(docs, benchmark, spans=True)
     assert cut.count() == docs.count() and contamination(cut, benchmark).where("n_hit > 0").count() == 0
     assert contamination(no_docs, benchmark).count() == 0 and contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_spans_do_not_depend_on_the_passes(spark):
+    """Overlapping passages of different items are cut as a whole, and words that a cut brings together are no hit."""
+    words = [f"w{i}" for i in range(60)]
+    items = [" ".join(words[a : a + 12]) for a in (10, 15, 20, 25)] + [" ".join(words[5:10] + words[37:42])]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(words), b"x"), (2, None, None), (3, "clean text", None)], "doc_id long, text string, hits binary")
+    expected = [(1, " ".join(words[:10]) + "  " + " ".join(words[37:]), b"x"), (2, None, None), (3, "clean text", None)]
+    for size in (1 << 20, 40):  # in one pass and in several
+        cut = without_benchmark(docs, benchmark, spans=True, pass_bytes=size)
+        assert cut.columns == docs.columns and sorted(tuple(r) for r in cut.collect()) == expected
