@@ -131,5 +131,6 @@ def byte_table(word: bytes) -> np.ndarray:
 
 #: Words are what white space separates.
 BY_SPACE = byte_table(bytes(set(range(1, 128)) - {32, *range(9, 14)}))
+BY_SPACE[0] = ord("A")  # a zero byte is part of a word; no other byte becomes this one
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 BY_LETTERS = byte_table(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")

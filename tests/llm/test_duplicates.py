@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from marketfold.llm.batches import BY_SPACE, Words
 from marketfold.llm.cuckoo import CuckooFilter
 from marketfold.llm.decontamination import contamination, without_benchmark
 from marketfold.llm.graph import components
@@ -89,6 +91,12 @@ def test_near_duplicates(docs, no_docs, rows):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_only_white_space_separates_words():
+    words = Words(pa.array(["a\0b c", "ab c", "\0", "aAb c"]), BY_SPACE)
+    assert words.counts().tolist() == [2, 2, 1, 2]
+    assert len(set(words.hashes.tolist())) == 5
+
+
 def test_set_trie_connects_what_similar_pairs_connect():
     random = np.random.default_rng(5)
     base = random.integers(0, 10**6, (6, 50))
