@@ -21,8 +21,8 @@ def write_table(df: DataFrame, path: str, compression: str = "snappy") -> None:
         conf.set(CLEANUP, before)
 
 
-def landed(df: DataFrame, purpose: str) -> DataFrame:
+def landed(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """``df`` written below the shared folder and read back, which cuts its lineage."""
     folder = scratch_path(df.sparkSession, purpose)
-    write_table(df, folder)
+    write_table(df, folder, compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
