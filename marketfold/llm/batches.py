@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import gc
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 
 MIX_1, MIX_2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 BASE = 0x9E3779B97F4A7C15
+WHITE_SPACE = re.compile(rb"[ \t-\r]")
 
 
 def release() -> None:
@@ -108,14 +110,25 @@ class Words:
 
     def windows(self, size: int) -> np.ndarray:
         """The hash of each run of ``size`` consecutive words, by its first word; runs may cross texts."""
-        n = len(self.hashes) - size + 1
-        if n <= 0:
-            return np.zeros(0, np.uint64)
-        out = np.zeros(n, np.uint64)
-        for k in range(size):
-            out *= np.uint64(BASE)
-            out += self.hashes[k : k + n]
-        return mixed(out)
+        return windows(self.hashes, size)
+
+
+def windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` consecutive hashes."""
+    n = len(hashes) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    out = np.zeros(n, np.uint64)
+    for k in range(size):
+        out *= np.uint64(BASE)
+        out += hashes[k : k + n]
+    return mixed(out)
+
+
+def next_space(raw: bytes, at: int) -> int:
+    """The first ASCII white space from ``at`` on, or the end."""
+    found = WHITE_SPACE.search(raw, at)
+    return found.start() if found else len(raw)
 
 
 _POWERS: list[np.ndarray] = []

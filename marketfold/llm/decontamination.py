@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from marketfold.llm.batches import BY_LETTERS, Words, bounded
-from marketfold.llm.tables import landed
+from marketfold.llm.tables import free_name, landed
 
 #: Words of a window.
 WINDOW = 10
@@ -136,7 +136,9 @@ def without_benchmark(
     """``docs`` without contaminated documents or, with ``spans``, without their contaminated spans.
 
     A span runs from the first to the last of consecutive hit words. All
-    columns stay as they are, whatever their names; null texts stay.
+    columns stay as they are, whatever their names. Null and empty texts have
+    no hits and stay; repeated rows share their fate. Between the passes of a
+    large benchmark, the documents are written to the shared folder.
     """
     if spans:
         return _without_spans(docs, benchmark, size, pass_bytes)
@@ -150,16 +152,16 @@ def without_benchmark(
 
         return remove
 
-    for _, windows in passes(benchmark, size, pass_bytes):
+    for last, windows in passes(benchmark, size, pass_bytes):
         docs = docs.mapInArrow(removing(windows), docs.schema)
+        if not last:
+            docs = landed(docs, "clean-documents")
     return docs
 
 
 def _without_spans(docs: DataFrame, benchmark: DataFrame, size: int, pass_bytes: int) -> DataFrame:
     """Every pass marks its hits on the whole text, in a column of their own; the last one cuts what any has marked."""
-    hits = "hits"
-    while hits.lower() in map(str.lower, docs.columns):
-        hits += "_"
+    hits = free_name("hits", docs.columns)
     marked = StructType([*docs.schema.fields, StructField(hits, BinaryType())])
 
     def cutting(windows: WindowSet, last: bool):
@@ -184,6 +186,8 @@ def _without_spans(docs: DataFrame, benchmark: DataFrame, size: int, pass_bytes:
     found = docs.withColumn(hits, F.lit(None).cast("binary"))
     for last, windows in passes(benchmark, size, pass_bytes):
         found = found.mapInArrow(cutting(windows, last), marked)
+        if not last:
+            found = landed(found, "benchmark-hits")
     return found.drop(hits)
 
 

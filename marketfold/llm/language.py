@@ -68,8 +68,8 @@ class Dictionaries:
 def language_samples(docs: DataFrame) -> dict[str, bytes]:
     """Sample text of each ``lang`` from labelled documents that are not held out, most frequent language first.
 
-    Documents are chosen by the hash of their id, about ``SAMPLE`` of each
-    language, so what reaches the driver is bounded however many there are.
+    Documents, and where in their texts the excerpt begins, are chosen by the
+    hash of their id, about ``SAMPLE`` of each language, so what reaches the driver is bounded however many there are.
     """
     known = docs.where("doc_id is not null and lang is not null and text is not null").where(~held_out()).select("doc_id", "lang", "text")
     counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
@@ -77,7 +77,8 @@ def language_samples(docs: DataFrame) -> dict[str, bytes]:
         return {}
     share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, SAMPLE / r["count"]))))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) < share[F.col("lang")]
-    chosen = known.where(drawn).select("lang", F.substring("text", 1, EXCERPT).alias("text"), F.xxhash64("doc_id").alias("at"))
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.lit(1), F.length("text") - EXCERPT + 1)).cast("int") + 1
+    chosen = known.where(drawn).select("lang", F.col("text").substr(start, F.lit(EXCERPT)).alias("text"), F.xxhash64("doc_id").alias("at"))
     samples = {r["lang"]: b"" for r in counts}
     for row in chosen.orderBy("at", "text").collect():
         if len(samples[row["lang"]]) < DICTIONARY:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketfold.llm.batches import bounded
 from marketfold.llm.cuckoo import CuckooFilter
-from marketfold.llm.tables import write_table
+from marketfold.llm.tables import free_name, write_table
 from marketfold.session import scratch_path
 
 #: Code points of the shortest key that counts.
@@ -180,13 +180,14 @@ class LineIndex:
         """
         schema = "doc_id long, text string, n_lines long, n_dropped long" if report else docs.schema
         names = ["doc_id", "text"] if report else docs.columns
+        extra = free_name("lost_lines", names)
 
         def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run in bounded(batches, "text"):
                 first, keys, long = line_keys(run.column("text"))
                 texts = run.column("text").to_pylist()
                 losses = np.zeros(len(run), np.int64)
-                for r, lost in enumerate(run.column("_lost_lines").to_pylist()):
+                for r, lost in enumerate(run.column(extra).to_pylist()):
                     if lost:
                         a, b = first[r], first[r + 1]
                         kept = ~(np.isin(keys[a:b, 0], lost) & long[a:b])
@@ -197,9 +198,9 @@ class LineIndex:
                     columns |= {"n_lines": pa.array(np.diff(first)), "n_dropped": pa.array(losses)}
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-        lost = self.dropped().groupBy("doc_id").agg(F.collect_list("high").alias("_lost_lines"))
+        lost = self.dropped().groupBy("doc_id").agg(F.collect_list("high").alias(extra))
         return docs.select(*names).join(lost.hint("shuffle_hash"), "doc_id", "left").select(
-            *names, "_lost_lines"
+            *names, extra
         ).mapInArrow(rebuild, schema)
 
 

@@ -17,11 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketfold.llm.batches import BY_SPACE, Words, bounded
+from marketfold.llm.batches import BY_SPACE, Words, bounded, next_space, windows
 from marketfold.llm.graph import components
 from marketfold.llm.set_trie import SetTrie
 from marketfold.llm.tables import landed
@@ -32,12 +33,16 @@ SIZE = 5
 PERCENT = 80
 #: The share of all n-grams, by hash, whose documents are counted.
 COUNTED = 0.25
+#: Bytes of a text that are looked at together.
+LONG = 4 << 20
 #: N-grams in a block of a cluster.
 BLOCK = 100_000
 
 
 def gram_sets(texts: pa.Array, size: int = SIZE) -> list[np.ndarray]:
     """The hashes of each text's distinct n-grams in ascending order; fewer words are one n-gram, none give none."""
+    if len(texts) == 1 and texts.is_valid()[0].as_py() and pc.binary_length(texts)[0].as_py() > LONG:
+        return [long_gram_set(texts[0].as_py().encode(), size)]
     words = Words(texts, BY_SPACE)
     full = words.windows(size)
     short = {n: words.windows(n) for n in range(1, size)}
@@ -48,6 +53,19 @@ def gram_sets(texts: pa.Array, size: int = SIZE) -> list[np.ndarray]:
     return out
 
 
+def long_gram_set(raw: bytes, size: int) -> np.ndarray:
+    """The same for a very long text, piece by piece; a piece begins with the last words of the one before."""
+    found, before, at = np.zeros(0, np.uint64), np.zeros(0, np.uint64), 0
+    while at < len(raw):
+        end = next_space(raw, at + LONG)
+        before = np.concatenate([before, Words(pa.array([raw[at:end]], pa.binary()), BY_SPACE).hashes])
+        if len(before) >= size:
+            found = np.union1d(found, windows(before, size))
+            before = before[len(before) - size + 1 :]
+        at = end
+    return found if len(found) else windows(before, max(1, len(before)))
+
+
 def prefix_length(n: int, percent: int) -> int:
     """How many first n-grams of a set of ``n`` must include one of any similar set."""
     return n - -(-percent * n // 100) + 1

@@ -212,8 +212,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: i
     """Pack the tokens of every text into sequences of at most ``capacity`` ids.
 
     One row per piece: ``doc_id``, ``piece``, ``start``, ``length``,
-    ``ids_crc32``, ``sequence_id`` and ``offset``. Rows that share a doc_id, or
-    have none, are packed as documents of their own.
+    ``ids_crc32``, ``sequence_id`` and ``offset``. Null texts count as empty and
+    are the end id alone. Rows that share a doc_id, or have none, are packed as
+    documents of their own.
     """
     return packed(landed(token_pieces(docs, tokenizer, end_id, capacity), "token-pieces"), capacity)
 

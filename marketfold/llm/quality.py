@@ -14,17 +14,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm.batches import BY_SPACE, Words, bounded, utf8_bytes
+from marketfold.llm.batches import BY_SPACE, Words, bounded, next_space, utf8_bytes
 
 #: Words of a passage.
 PASSAGE = 64
 #: Labelled documents that a model is fitted on, at most.
 SAMPLE = 4000
 #: Bytes of text whose characters are counted at a time; the counting takes some 20 times as much memory.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
+#: Passages of a labelled document that a model is fitted on, at most; of a longer one, as many at equal distances.
+FITTED_PASSAGES = 512
 #: The score from which a document counts as good.
 ACCEPTED = 0.3
 
@@ -42,8 +45,29 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     The features are the square roots of the shares of the character classes,
     the share of words that repeat the one before, and the log of the length.
-    Null and empty texts are one passage of zeros.
+    Null and empty texts are one passage of zeros. A very long text is looked
+    at in pieces, each from the start of a passage on.
     """
+    if len(texts) > 1 or texts.null_count or pc.binary_length(texts)[0].as_py() <= 2 * RUN_BYTES:
+        return _passages(texts)[:2]
+    raw, found, at, step = texts[0].as_py().encode(), [], 0, RUN_BYTES
+    while True:
+        end = next_space(raw, at + step)
+        features, _, start = _passages(pa.array([raw[at:end]], pa.binary()))
+        if end == len(raw):
+            found.append(features)
+            break
+        if len(features) == 1:
+            step *= 2  # the passage is longer than the piece
+            continue
+        found.append(features[:-1])
+        at, step = at + int(start[-1]), RUN_BYTES
+    whole = np.concatenate(found)
+    return whole, np.array([0, len(whole)])
+
+
+def _passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for texts that are looked at together, and the byte at which each passage starts."""
     raw, offsets = utf8_bytes(texts)
     words = Words(texts, BY_SPACE)
     counts = words.counts()
@@ -61,7 +85,7 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     low = words.first[row] + nth * PASSAGE
     high = np.minimum(low + PASSAGE, words.first[row + 1])
     repeats = (same[high] - same[np.minimum(low + 1, high)]) / np.maximum(1, high - low - 1)
-    return np.column_stack([np.sqrt(mix), repeats, np.log1p(sizes) / 8]).astype(np.float32), first
+    return np.column_stack([np.sqrt(mix), repeats, np.log1p(sizes) / 8]).astype(np.float32), first, start
 
 
 class AttentionModel:
@@ -121,14 +145,19 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def fitted_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> AttentionModel:
-    """A model of ``labels.quality`` from at most ``sample`` documents, chosen by hash, none of them held out."""
-    known = labels.where("doc_id is not null and quality is not null").where(~held_out()).select("doc_id", "quality")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "quality").limit(sample).dropDuplicates(["doc_id"])
+    """A model of ``labels.quality`` from at most ``sample`` documents, chosen by hash, none of them held out.
+
+    A document with different labels counts with the lowest; null labels do
+    not count. Without any label, the model is as it starts.
+    """
+    known = labels.where("doc_id is not null and quality is not null").where(~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in bounded(batches, "text", RUN_BYTES):
             x, first = passages(run.column("text"))
-            bags = [x[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+            bounds = zip(first[:-1].tolist(), first[1:].tolist())
+            bags = [x[np.unique(np.linspace(a, b - 1, min(b - a, FITTED_PASSAGES)).astype(int))].tobytes() for a, b in bounds]
             yield pa.RecordBatch.from_arrays([run.column("quality"), pa.array(bags, pa.binary())], ["quality", "bag"])
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
@@ -142,7 +171,10 @@ def fitted_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> At
 
 
 def with_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """``doc_id`` and ``score``, from 0 to 1, of each row; other columns are left out."""
+    """``doc_id`` and ``score``, from 0 to 1, of each row; other columns are left out.
+
+    Null texts score like empty ones. Rows keep a null or repeated ``doc_id``.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in bounded(batches, "text", RUN_BYTES):
@@ -153,7 +185,7 @@ def with_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, model: AttentionModel, accepted: float = ACCEPTED) -> DataFrame:
-    """The rows of ``docs`` that score ``accepted`` or more, with all their columns."""
+    """The rows of ``docs`` that score ``accepted`` or more, with all their columns; null texts score like empty ones."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in bounded(batches, "text", RUN_BYTES):

@@ -26,3 +26,10 @@ def landed(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFram
     folder = scratch_path(df.sparkSession, purpose)
     write_table(df, folder, compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores after it if a column is called so."""
+    while name.lower() in map(str.lower, taken):
+        name += "_"
+    return name

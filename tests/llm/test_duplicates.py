@@ -13,7 +13,8 @@ from marketfold.llm.cuckoo import CuckooFilter
 from marketfold.llm.decontamination import contamination, without_benchmark
 from marketfold.llm.graph import components
 from marketfold.llm.line_dedup import LineIndex
-from marketfold.llm.ngram_join import near_duplicates
+from marketfold.llm import ngram_join
+from marketfold.llm.ngram_join import gram_sets, near_duplicates
 from marketfold.llm.set_trie import SetTrie
 
 LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
@@ -69,6 +70,12 @@ def test_lines_of_odd_tables(spark, docs, no_docs):
     assert same.columns == docs.columns and same.exceptAll(twice).count() == 0  # rows of one id are one document
 
 
+def test_lines_of_a_table_with_the_same_column_names(spark, docs):
+    clashing = docs.withColumnsRenamed({"ids": "lost_lines", "source": "Lost_Lines_", "lang": "_lost_lines"})
+    kept = LineIndex.of(clashing).without_repeats(clashing)
+    assert kept.columns == clashing.columns and kept.count() == clashing.count()
+
+
 def shingles(text):
     words = re.findall("[^\x20\x09-\x0d]+", (text or "").translate(LOWER))
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else {tuple(words)} - {()}
@@ -91,6 +98,13 @@ def test_near_duplicates(docs, no_docs, rows):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_sets_of_very_long_texts(monkeypatch):
+    texts = ["a b c d e f g " * 300 + "z " * 40, "x" * 5000, " \n" * 4000, "one two\n" + " " * 5000, "ä " + "y" * 3000 + " b c d e f"]
+    whole = [gram_sets(pa.array([t]))[0].tolist() for t in texts]
+    monkeypatch.setattr(ngram_join, "LONG", 100)
+    assert [gram_sets(pa.array([t]))[0].tolist() for t in texts] == whole
+
+
 def test_only_white_space_separates_words():
     words = Words(pa.array(["a\0b c", "ab c", "\0", "aAb c"]), BY_SPACE)
     assert words.counts().tolist() == [2, 2, 1, 2]
@@ -151,6 +165,9 @@ def test_contamination(spark, docs, no_docs, rows, benchmark_rows):
     assert sum(n > 0 for _, n, _ in expected.values()) >= 4
     clean = without_benchmark(docs, benchmark)
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {i for i, (_, n, _) in expected.items() if not n}
+    again = without_benchmark(docs, benchmark, pass_bytes=40)  # several passes, each with one Python step
+    assert sorted(r.doc_id for r in again.collect()) == sorted(r.doc_id for r in clean.collect())
+    assert again._jdf.queryExecution().toString().count("MapInArrow ") <= clean._jdf.queryExecution().toString().count("MapInArrow ")
     cut = without_benchmark(docs, benchmark, spans=True)
     assert cut.count() == docs.count() and contamination(cut, benchmark).where("n_hit > 0").count() == 0
     assert contamination(no_docs, benchmark).count() == 0 and contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from marketfold.llm import quality
 from marketfold.llm.language import DICTIONARY, Dictionaries, identify_languages, language_samples, letters
 from marketfold.llm.quality import AttentionModel, fitted_model, good_documents, held_out, passages, with_quality
 from marketfold.llm.top_k import top_matches, whole_vectors
@@ -46,9 +48,23 @@ def test_quality_on_held_out_documents(spark, labelled):
     assert with_quality(labelled.limit(0), fitted_model(labelled.limit(0), labels)).count() == 0
 
 
-def test_attention_gradients():
-    import pyarrow as pa
+def test_passages_of_very_long_texts(monkeypatch):
+    texts = ["a b! " * 900, " \n" + "C D\n" * 700, "e" * 5000, "f " * 64, " " * 3000, "g " * 65 + "h" * 3000 + " i"]
+    whole = [passages(pa.array([t])) for t in texts]
+    monkeypatch.setattr(quality, "RUN_BYTES", 50)
+    for text, (x, first) in zip(texts, whole):
+        pieces, bounds = passages(pa.array([text]))
+        assert np.array_equal(pieces, x) and np.array_equal(bounds, first)
+
+
+def test_contradictory_labels(spark, labelled):
+    rows = [(i, int(i % 4 > 0)) for i in range(60)]
+    once = fitted_model(labelled, spark.createDataFrame([(i, 0 if i == 1 else y) for i, y in rows], "doc_id long, quality int"))
+    both = fitted_model(labelled, spark.createDataFrame([*rows, (1, 0), (1, 1)], "doc_id long, quality int"))
+    assert all(np.allclose(once.weights[k], both.weights[k]) for k in once.weights)
 
+
+def test_attention_gradients():
     x, first = passages(pa.array(["a b! " * 90, None, "C D", "e " * 200]))
     assert np.diff(first).tolist() == [3, 1, 1, 4] and np.isfinite(x).all()
     model, y = AttentionModel(x.shape[1], 4, 3), np.array([1.0, 0, 1, 0])
@@ -145,3 +161,25 @@ def test_pipeline_keeps_clean_documents(spark, labelled, scratch):
     assert {2000, 2003} <= packed and not {2001, 2002} & packed
     good = {i for i in range(400) if i % 4}
     assert len(good - packed) <= 4 and len(packed & (set(range(400)) - good)) <= 8
+
+
+def test_pipeline_of_odd_tables(spark, labelled, scratch):
+    docs = labelled.withColumns({"source": F.lit("s"), "n_chars": F.length("text").cast("long"), "hits": F.lit(1), "lost_lines": F.lit(2)})
+    spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(400)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs.union(docs.where("doc_id < 20")).write.parquet(f"{scratch}/documents.parquet")  # a part loaded twice
+    packed = corpus_pipeline.run(spark, scratch)
+    assert packed.count() > 300 and packed.where("doc_id is not null").groupBy("doc_id", "piece").count().where("count > 1").count() == 0
+    docs.limit(0).write.mode("overwrite").parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_a_text_of_100_megabytes(spark, labelled, scratch):
+    """Through every stage of the pipeline, as one row."""
+    long = spark.range(1).select(F.lit(5000).cast("long").alias("doc_id"), F.expr("repeat('karuneti mosolka rune\nsolti ', 3600000)").alias("text"), F.lit("xa").alias("lang"))
+    docs = labelled.limit(50).union(long).withColumns({"source": F.lit("s"), "n_chars": F.length("text").cast("long")})
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(50)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, "never seen")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, scratch).where("doc_id = 5000")
+    assert packed.count() > 1000
