@@ -16,13 +16,13 @@ from marketfold.llm.line_dedup import LineIndex
 from marketfold.llm.ngram_join import near_duplicates
 from marketfold.llm.packing import pack_documents
 from marketfold.llm.quality import fitted_model, good_documents
-from marketfold.llm.tables import write_table
+from marketfold.llm.tables import landed, write_table
 from marketfold.llm.tokens import word_tokenizer_path
 from marketfold.session import scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality model, fitted on the labelled ones, does not reject."""
+    """Documents that the quality model, fitted on the labelled ones, does not reject; null texts count as empty."""
     return good_documents(docs, fitted_model(docs, spark.read.parquet(f"{root}/labels.parquet")))
 
 
@@ -37,19 +37,35 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row of all with the same ``doc_id`` and text; only rows whose id occurs again are compared."""
+    again = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    if again.isEmpty():
+        return docs
+    single = docs.join(again, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return landed(single.unionByName(repeated), "single-documents")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows that share an id are one document."""
+    """The document with the smallest id of each group of near duplicates.
+
+    A row that repeats another's id and text, as after loading a file twice,
+    goes. Rows with one id and different texts are one document: they stay or
+    go together. Null texts and texts without words resemble nothing and stay.
+    """
+    docs = without_repeated_rows(docs)
     others = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that share no run of words with the benchmark."""
+    """Documents that share no run of words with the benchmark; null and empty texts stay."""
     return without_benchmark(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Where each document's tokens lie in training sequences of at most 2048, one row per piece."""
+    """Where each document's tokens lie in training sequences of at most 2048, one row per piece; null texts count as empty."""
     return pack_documents(docs, word_tokenizer_path())
 
 
