@@ -239,12 +239,14 @@ def persistence_forecast(split: DataFrame) -> DataFrame:
 
 
 class FeatureSet:
-    """Panel, features and training rows of one data root, built once per job."""
+    """Panel, features and training rows of one data root or of a given panel, built once per job."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None, panel: DataFrame | None = None):
         self.spark = spark
         self.root = root
-        self.panel = materialize(return_panel(load_fact_asset_class(spark, root), load_fact_benchmark(spark, root)))
+        if panel is None:
+            panel = return_panel(load_fact_asset_class(spark, root), load_fact_benchmark(spark, root))
+        self.panel = materialize(panel)
         self.features = materialize(rolling_features(self.panel))
         self.training = training_table(self.features)
 

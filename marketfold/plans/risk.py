@@ -235,14 +235,18 @@ def persistence_vols(features: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 class RiskModel:
-    """Usable dates, shrunk correlations and persistence covariances of one data root."""
+    """Usable dates, shrunk correlations and persistence covariances of one data root or of a given return panel.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Dates in ``solved`` (``rebal_date``) stay usable but get no matrices.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, panel: DataFrame | None = None, solved: DataFrame | None = None):
         self.spark = spark
-        self.fs = FeatureSet(spark, root)
+        self.fs = FeatureSet(spark, root, panel)
         self.usable = materialize(self.fs.coverage()).where(F.col("status") == "usable").select("rebal_date")
         self.wide = materialize(indexed_wide(self.fs.panel))
-        self.corr = materialize(shrunk_correlation(self.wide, self.usable))
+        due = self.usable if solved is None else self.usable.join(solved, "rebal_date", "left_anti")
+        self.corr = materialize(shrunk_correlation(self.wide, due))
         self.vols = persistence_vols(self.fs.features, self.corr.select("rebal_date").distinct())
         self.cov = covariance(self.corr, self.vols)
         self.tiers = dim_risk_tier(spark)
