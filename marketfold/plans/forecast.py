@@ -133,8 +133,11 @@ def walk_forward_forecast(training: DataFrame, features: DataFrame, coverage: Da
 
 
 def hybrid_forecast(walk: DataFrame, ml_assets: tuple[str, ...] = ML_ASSETS) -> DataFrame:
-    """Model forecast for the ``ml_assets`` funds, trailing volatility for the others."""
-    ml = F.col("ticker").isin(*ml_assets)
+    """Model forecast for the ``ml_assets`` funds, trailing volatility for the others.
+
+    Where no model has made a forecast (null), the trailing volatility stands in and is marked so.
+    """
+    ml = F.col("ticker").isin(*ml_assets) & F.col("vol_hat_ml").isNotNull()
     return walk.select(
         "rebal_date",
         "ticker",
@@ -171,7 +174,7 @@ def pooled_model(spark: SparkSession, root: str):
 def default_forecast(spark: SparkSession, root: str) -> DataFrame:
     """The trailing volatility in the place of a walk-forward forecast."""
     vols = risk_model(spark, root).vols
-    return vols.select("rebal_date", "ticker", F.col("vol").alias("vol_21"), F.col("vol").alias("vol_hat_ml"))
+    return vols.select("rebal_date", "ticker", F.col("vol").alias("vol_21"), F.lit(None).cast("double").alias("vol_hat_ml"))
 
 
 def tier_weights(spark: SparkSession, root: str, forecast: DataFrame | None = None) -> DataFrame:

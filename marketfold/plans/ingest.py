@@ -124,6 +124,27 @@ def match_vendor_universe(universe: DataFrame, vendor_files: DataFrame) -> DataF
     )
 
 
+def vendor_header(vendor_files: DataFrame) -> DataFrame:
+    """Position of each needed field (``p_DATE`` ..) in the files whose line 1 names them all."""
+    names = F.transform(
+        F.split(F.col("line"), ","), lambda x: F.upper(strip_space(F.regexp_replace(x, "[<>]", "")))
+    )
+    header = vendor_files.where(F.col("line_no") == 1).select(
+        "file_path", *[F.array_position(names, f).cast("int").alias(f"p_{f}") for f in VENDOR_FIELDS]
+    )
+    return header.where(reduce(lambda a, b: a & b, [F.col(f"p_{f}") > 0 for f in VENDOR_FIELDS]))
+
+
+def vendor_cell(field: str):
+    """The trimmed cell of a field in a line that is joined to its file's header."""
+    return strip_space(F.try_element_at(F.split("line", ","), F.col(f"p_{field}")))
+
+
+def vendor_day():
+    """The day of such a line; null unless its DATE is a valid yyyyMMdd."""
+    return F.when(vendor_cell("DATE").rlike("^[0-9]{8}$"), F.try_to_timestamp(vendor_cell("DATE"), F.lit("yyyyMMdd")))
+
+
 def parse_vendor_bars(matched: DataFrame, vendor_files: DataFrame) -> DataFrame:
     """Typed daily bars of the matched files, under the universe's ticker spelling.
 
@@ -132,30 +153,17 @@ def parse_vendor_bars(matched: DataFrame, vendor_files: DataFrame) -> DataFrame:
     or lack a needed header name yield nothing.
     """
     lines = vendor_files.join(matched.select("file_path", "ticker"), "file_path")
-    names = F.transform(
-        F.split(F.col("line"), ","), lambda x: F.upper(strip_space(F.regexp_replace(x, "[<>]", "")))
-    )
     # One header row per file, however many tickers share the file's match key.
-    first = vendor_files.where(F.col("line_no") == 1).join(matched.select("file_path").distinct(), "file_path", "left_semi")
-    header = first.select(
-        "file_path", *[F.array_position(names, f).cast("int").alias(f"p_{f}") for f in VENDOR_FIELDS]
-    )
-    header = header.where(reduce(lambda a, b: a & b, [F.col(f"p_{f}") > 0 for f in VENDOR_FIELDS]))
+    header = vendor_header(vendor_files.join(matched.select("file_path").distinct(), "file_path", "left_semi"))
     data = lines.where((F.col("line_no") > 1) & (strip_space("line") != "")).join(header, "file_path")
-    cells = F.split(F.col("line"), ",")
-
-    def cell(f: str):
-        return strip_space(F.try_element_at(cells, F.col(f"p_{f}")))
-
-    day = F.to_timestamp_ntz(F.try_to_timestamp(cell("DATE"), F.lit("yyyyMMdd")))
     return data.select(
         "ticker",
-        day.alias("date"),
-        cell("OPEN").try_cast("double").alias("open"),
-        cell("HIGH").try_cast("double").alias("high"),
-        cell("LOW").try_cast("double").alias("low"),
-        cell("CLOSE").try_cast("double").alias("close"),
-        cell("VOL").try_cast("double").alias("volume"),
+        F.to_timestamp_ntz(vendor_day()).alias("date"),
+        vendor_cell("OPEN").try_cast("double").alias("open"),
+        vendor_cell("HIGH").try_cast("double").alias("high"),
+        vendor_cell("LOW").try_cast("double").alias("low"),
+        vendor_cell("CLOSE").try_cast("double").alias("close"),
+        vendor_cell("VOL").try_cast("double").alias("volume"),
     )
 
 
@@ -169,10 +177,10 @@ def missing_symbols(universe: DataFrame, matched: DataFrame, bars: DataFrame) ->
 
 
 class VendorArchive:
-    """Universe, matched files and parsed bars of one data root."""
+    """Universe, matched files and parsed bars of one data root, or of other ``vendor_files``, such as those of a folder tree."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.vendor_files = read_table(spark, root, "vendor_files")
+    def __init__(self, spark: SparkSession, root: str, vendor_files: DataFrame | None = None):
+        self.vendor_files = read_table(spark, root, "vendor_files") if vendor_files is None else vendor_files
         self.universe = latest_universe(read_table(spark, root, "constituents"))
         self.matched = match_vendor_universe(self.universe, self.vendor_files)
 
@@ -295,10 +303,14 @@ def run_of(run_id: str = "run_id"):
 
 
 def nightly_rejected_tickers(nightly: DataFrame, constituents: DataFrame) -> DataFrame:
-    """Universe tickers of each run that returned no bars in any batch of the run."""
+    """Universe tickers of each run that returned no bars in any batch of the run.
+
+    A run before the first constituent snapshot has no universe: the job fails and names it.
+    """
     runs = nightly.select(run_of().alias("run_id"), "ingestion_date").distinct()
     snaps = constituents.select("ingestion_date").distinct()
-    with_snap = snapshot_asof(runs, "ingestion_date", snaps).where(F.col("snapshot").isNotNull())
+    missing = F.raise_error(F.concat(F.lit("no constituent snapshot on or before the day of run "), F.col("run_id")))
+    with_snap = snapshot_asof(runs, "ingestion_date", snaps).withColumn("snapshot", F.coalesce("snapshot", missing.cast("string")))
     universe = universe_of_snapshot(constituents).withColumnRenamed("ingestion_date", "snapshot")
     expected = with_snap.join(universe, "snapshot").select("run_id", "ingestion_date", "ticker")
     returned = nightly.select(run_of().alias("run_id"), "ticker").distinct()

@@ -1,4 +1,4 @@
-"""Market-wide tables over time: calendar, index membership, sector indices and how closes settle."""
+"""Market-wide tables over time: calendar, index membership, sector indices, momentum, similar stocks and how closes settle."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from marketfold.plans.curate import conform_constituents, dim_date, load_fact_prices
 from marketfold.plans.ingest import run_of
 from marketfold.plans.publish import publish
+from marketfold.plans.screener import trailing_bounds
+from marketfold.session import materialize
 from marketfold.sources.raw import read_table
 
 #: The tables whose days the price facts hold.
@@ -44,22 +46,76 @@ def security_history(constituents: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def is_held(history: DataFrame):
+    """Whether a period of ``history`` covers the ``price_date`` beside it; the first snapshot also covers all days before it."""
+    first = history.select(F.min("valid_from")).scalar()
+    day = F.col("price_date").cast("string")
+    return ((F.col("valid_from") == first) | (F.col("valid_from") <= day)) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
+
+
 def sector_index(prices: DataFrame, history: DataFrame) -> DataFrame:
     """Daily equal-weighted return and running index of each sector over its members of the day.
 
     Days before the first snapshot use its members. Returns of -1 or less come
     from bad bars and are left out.
     """
-    first = history.select(F.min("valid_from")).scalar()
     periods = history.select("ticker", F.col("gics_sector").alias("sector"), "valid_from", "valid_to")
-    day = F.col("price_date").cast("string")
-    held = ((F.col("valid_from") == first) | (F.col("valid_from") <= day)) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
-    returns = prices.where("daily_return > -1").select("ticker", "price_date", "daily_return").join(periods, "ticker").where(held)
+    returns = prices.where("daily_return > -1").select("ticker", "price_date", "daily_return").join(periods, "ticker").where(is_held(history))
     means = returns.groupBy("sector", "price_date").agg(F.count("*").alias("n_tickers"), F.avg("daily_return").alias("mean_return"))
     so_far = Window.partitionBy("sector").orderBy("price_date").rowsBetween(Window.unboundedPreceding, 0)
     return means.withColumn("index_level", F.product(F.col("mean_return") + 1).over(so_far))
 
 
+def momentum_groups(prices: DataFrame, history: DataFrame, lookback: int = 126, groups: int = 5) -> DataFrame:
+    """Next month's mean return of each month's index members, grouped by momentum; group 1 holds the winners.
+
+    A ticker counts at its last close of the month if it was a member that
+    day and has ``lookback`` closes before it. Closes of 0 or less are bad bars.
+    """
+    by_ticker = Window.partitionBy("ticker").orderBy("price_date")
+    bars = prices.where("close > 0").select(
+        "ticker",
+        "price_date",
+        "close",
+        F.last_day("price_date").alias("month_end_date"),
+        (F.col("close") / F.lag("close", lookback).over(by_ticker) - 1).alias("momentum"),
+        F.last_day(F.lead("price_date").over(by_ticker)).alias("next_month"),
+    )
+    months = bars.where(~F.col("next_month").eqNullSafe(F.col("month_end_date")))
+    follows = F.col("next_month") == F.last_day(F.add_months("month_end_date", 1))
+    returns = months.withColumn("next_return", F.when(follows, F.lead("close").over(by_ticker) / F.col("close") - 1))
+    periods = history.select("ticker", "valid_from", "valid_to")
+    members = returns.where(F.col("momentum").isNotNull()).join(periods, "ticker").where(is_held(history))
+    # A month's rows are the index's members, some hundreds.
+    group = F.ntile(groups).over(Window.partitionBy("month_end_date").orderBy(F.desc("momentum"), "ticker"))
+    return members.withColumn("momentum_group", group).groupBy("month_end_date", "momentum_group").agg(
+        F.count("*").alias("n_tickers"), F.avg("momentum").alias("mean_momentum"), F.avg("next_return").alias("mean_next_return")
+    )
+
+
+def similar_stocks(prices: DataFrame, history: DataFrame, peers: int = 5, min_days: int = 126) -> DataFrame:
+    """The ``peers`` index members whose daily returns went most alike with each member's over the trailing year.
+
+    Pairs are built from the current members only, so their number rests on
+    the index's size and not on the price history. Returns of -1 or less come
+    from bad bars and are left out.
+    """
+    bounds = trailing_bounds(prices)
+    window = F.col("price_date").between(bounds.select("window_start").scalar(), bounds.select("window_end").scalar())
+    members = history.where("is_current").select("ticker").distinct()
+    returns = materialize(prices.where(window & (F.col("daily_return") > -1)).join(members, "ticker", "left_semi").select("ticker", "price_date", "daily_return"))
+    other = returns.select(F.col("ticker").alias("peer"), "price_date", F.col("daily_return").alias("peer_return"))
+    pairs = returns.join(other, "price_date").where(F.col("ticker") < F.col("peer")).groupBy("ticker", "peer").agg(
+        F.try_divide(F.covar_pop("daily_return", "peer_return"), F.stddev_pop("daily_return") * F.stddev_pop("peer_return")).alias("correlation"),
+        F.count("*").alias("common_days"),
+        ((F.min("daily_return") < F.max("daily_return")) & (F.min("peer_return") < F.max("peer_return"))).alias("both_move"),
+    )
+    found = materialize(pairs.where((F.col("common_days") >= min_days) & F.col("both_move")).drop("both_move"))
+    both_ways = found.unionByName(found.select(F.col("peer").alias("ticker"), F.col("ticker").alias("peer"), "correlation", "common_days"))
+    rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer"))
+    return both_ways.withColumn("peer_rank", rank).where(F.col("peer_rank") <= peers).select("ticker", "peer_rank", "peer", "correlation", "common_days")
+
+
 def close_settlement_by_age(nightly: DataFrame) -> DataFrame:
     """How far nightly closes are from the bar's final one, by the bar's age in days when it was pulled."""
     pulls = nightly.groupBy("ticker", F.to_date("date").alias("day"), "ingestion_date", run_of().alias("run")).agg(F.max("close").alias("close"))
@@ -96,6 +152,16 @@ def build_sector_index(spark: SparkSession, root: str) -> DataFrame:
     return sector_index(load_fact_prices(spark, root), security_history(read_table(spark, root, "constituents")))
 
 
+def build_momentum_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Whether past winners of the index kept winning, month by month."""
+    return momentum_groups(load_fact_prices(spark, root), security_history(read_table(spark, root, "constituents")))
+
+
+def build_similar_stocks(spark: SparkSession, root: str) -> DataFrame:
+    """Five closest movers of every index member."""
+    return similar_stocks(materialize(load_fact_prices(spark, root)), security_history(read_table(spark, root, "constituents")))
+
+
 def build_close_settlement_by_age(spark: SparkSession, root: str) -> DataFrame:
     """How much nightly closes still change, by age of the bar."""
     return close_settlement_by_age(read_table(spark, root, "nightly_bars"))

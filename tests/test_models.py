@@ -42,7 +42,7 @@ def test_walk_forward_refits_on_earlier_rows_only(spark):
 def test_default_forecast_is_the_trailing_volatility(spark, root):
     rows = forecast.build_hybrid_forecast(spark, root).collect()
     usable = forecast.risk_model(spark, root).fs.coverage().where(F.col("status") == "usable").count()
-    assert len(rows) == usable * len(FUNDS) and all(r.vol_hat > 0 for r in rows)
+    assert len(rows) == usable * len(FUNDS) and all(r.vol_hat > 0 and r.source == "baseline" for r in rows)
 
 
 def test_tier_weights_are_feasible(spark, root):

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from marketfold.constants import BENCHMARK_BACKTEST_NAME, FUNDS
-from marketfold.plans import backtest, features, forecast, ingest, market, profiles, risk, screener
+from marketfold.plans import backtest, features, forecast, ingest, market, profiles, risk, screener, stress
 from marketfold.schemas import CONSTITUENTS, HISTORY_BARS, NIGHTLY_BARS
 
 D, T = dt.date, dt.datetime
@@ -192,3 +192,67 @@ def test_execution_lag_moves_returns_and_costs_by_a_day(spark):
     assert found[0].n_days == found[1].n_days == 3
     assert found[0].cumulative_return == pytest.approx(1.1 * (1 - 0.002) * 1.1 - 1)
     assert found[1].cumulative_return == pytest.approx(1.1 * 1.2 * (1.1 - 0.002) - 1)
+
+
+def test_screener_reports(spark):
+    """Returns of this year: A gains half, B nothing, C loses half and D has no first close."""
+    closes = {"A": (2.0, 2.0, 3.0), "B": (1.0, 4.0, 4.0), "C": (8.0, 8.0, 4.0), "D": (1.0, None, 1.0)}
+    days = (D(2023, 12, 29), D(2024, 1, 2), D(2024, 1, 3))
+    made = [(t, d, c, 10, None if c is None else c / 10, d.year) for t, cs in closes.items() for d, c in zip(days, cs)]
+    prices = spark.createDataFrame(made, "ticker string, price_date date, close double, volume bigint, daily_return double, year int")
+    security = spark.createDataFrame([(t, s, 1.0, 1.0, 1.0, 1.0) for t, s in (("A", "Tech"), ("C", "Tech"), ("B", None))], "ticker string, gics_sector string, marketcap double, trailingpe double, dividendyield double, beta double")
+    assert screener.trailing_bounds(prices, 2).collect() == [(days[1], days[2], 2, days[2], 2024)]
+    assert screener.trailing_bounds(prices).first().n_dates == 3
+    table = screener.stock_screener(prices, security)
+    found = {r.ticker: (r.ytd_return, r.rank_gainer, r.rank_loser) for r in table.collect()}
+    assert found == {"A": (0.5, 1, 3), "B": (0.0, 2, 2), "C": (-0.5, 3, 1), "D": (None, 4, 4)}
+    assert screener.top_movers(table, 2).collect() == [("A", 50.0), ("B", 0.0)]
+    assert screener.top_movers(table, 1, bottom=True).collect() == [("C", -50.0)]
+    assert {r.sector: (r.n_tickers, r.avg_ytd_return) for r in screener.sector_summary(table).collect()} == {"Tech": (2, 0.0), None: (2, 0.0)}
+    assert screener.screener_coverage(table).collect() == [(4, 4, 2)]
+
+
+def test_run_before_the_first_snapshot_fails(spark):
+    nightly = spark.createDataFrame([("ABC", T(2024, 1, 2), 1.0, 1.0, 1.0, 1.0, None, 1, "20240102T210000Z-b000000", "2024-01-02")], NIGHTLY_BARS)
+    with pytest.raises(Exception, match="day of run 20240102T210000Z"):
+        ingest.nightly_rejected_tickers(nightly, members(spark, [("ABC", "a", "x", "2024-01-03")])).collect()
+    assert ingest.nightly_rejected_tickers(nightly, members(spark, [("ABC", "a", "x", "2024-01-02")])).count() == 5
+
+
+def test_momentum_groups(spark):
+    """Ten members with one close a month; ticker 9 rose most. X is no member, and A8 skips the last month."""
+    months = [D(2024, m, 28) for m in (1, 2, 3)]
+    closes = [(f"A{i}", d, (1 + i / 10) ** k) for i in range(10) for k, d in enumerate(months) if (i, k) != (8, 2)]
+    prices = spark.createDataFrame([*closes, *[("X", d, 1.0) for d in months], ("A9", D(2024, 2, 27), -1.0)], "ticker string, price_date date, close double")
+    history = market.security_history(members(spark, [(f"A{i}", "n", "s", "2024-01-01") for i in range(10)]))
+    found = {(r.month_end_date, r.momentum_group): r for r in market.momentum_groups(prices, history, lookback=1, groups=4).collect()}
+    february = [found[D(2024, 2, 29), g] for g in (1, 2, 3, 4)]
+    assert len(found) == 8 and [r.n_tickers for r in february] == [3, 3, 2, 2]
+    assert february[0].mean_momentum == pytest.approx(0.8) and february[0].mean_next_return == pytest.approx((0.9 + 0.7) / 2)
+    assert found[D(2024, 3, 31), 1].mean_next_return is None
+
+
+def test_similar_stocks(spark):
+    """B moves like A, C against it, and D not at all."""
+    days = [D(2024, 1, d) for d in range(2, 12)]
+    returns = {"A": lambda k: k % 3 / 100, "B": lambda k: k % 3 / 50, "C": lambda k: -(k % 3) / 100 + k / 1e4, "D": lambda k: 0.01, "X": lambda k: k % 3 / 100}
+    prices = spark.createDataFrame([(t, d, f(k)) for t, f in returns.items() for k, d in enumerate(days) if (t, k) != ("B", 0)], "ticker string, price_date date, daily_return double")
+    history = market.security_history(members(spark, [(t, "n", "s", "2024-01-01") for t in "ABCD"]))
+    found = {(r.ticker, r.peer_rank): r for r in market.similar_stocks(prices, history, peers=1, min_days=9).collect()}
+    assert {k: r.peer for k, r in found.items()} == {("A", 1): "B", ("B", 1): "A", ("C", 1): found["C", 1].peer}
+    assert found["A", 1].correlation == pytest.approx(1) and found["A", 1].common_days == 9 and found["C", 1].correlation < -0.9
+    assert market.similar_stocks(prices, history, min_days=11).count() == 0
+
+
+def test_stress_losses(spark):
+    """Five days with one fall of the benchmark by half; the sixth mixes adjusted and other prices."""
+    days = [D(2024, 1, d) for d in range(2, 8)]
+    panel = spark.createDataFrame([(t, d, -0.5 if t == "SPY" and k == 2 else 0.0) for t in FUNDS for k, d in enumerate(days)], "ticker string, price_date date, daily_return double")
+    prices = spark.createDataFrame([("GLD", d, 1.0 if k < 5 else None) for k, d in enumerate(days)], "ticker string, price_date date, adj_close double")
+    weights = spark.createDataFrame([(D(2024, m, 1), 1, t, w, s) for m, t, w, s in ((1, "SPY", 1.0, "optimal"), (2, "SPY", 0.2, "optimal"), (2, "GLD", 0.8, "optimal"), (3, "SPY", None, "failed"))], "rebal_date date, tier_key int, ticker string, weight double, status string")
+    found = {(r.tier_key, r.horizon_days): r for r in stress.stress_losses(stress.comparable_days(panel, prices), stress.current_portfolios(weights), (1, 2, 9)).collect()}
+    assert set(found) == {(t, h) for t in (0, 1) for h in (1, 2)}
+    assert [found[0, h].n_windows for h in (1, 2)] == [5, 4]
+    assert found[0, 2].worst_return == -0.5 and found[1, 1].worst_return == pytest.approx(-0.1)
+    assert found[1, 1].worst_start == days[2] and found[0, 2].worst_start == days[1] and found[0, 1].loss_quantile == pytest.approx(-0.4)
+    assert found[0, 1].tail_mean == -0.5
