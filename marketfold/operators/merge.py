@@ -44,6 +44,21 @@ def tag_source(df: DataFrame, priority: int, *, adj_close: bool = False, run_id:
     return df.select(*cols)
 
 
+def _winner(values: Sequence[str], *before: Column) -> Column:
+    """The row that survives among duplicates, as a struct; the greatest ``before`` decides ahead of the tie order."""
+    return F.max(
+        F.struct(
+            *before,
+            (-F.col("priority")).alias("neg_priority"),
+            F.col("ingestion_date"),
+            F.col("run_id"),
+            F.col("close").alias("close_key"),
+            F.col("volume").alias("volume_key"),
+            *[F.col(c) for c in values],
+        )
+    ).alias("w")
+
+
 def dedupe_by_priority(bars: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Keep one row per (ticker, price_date).
 
@@ -54,21 +69,17 @@ def dedupe_by_priority(bars: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     first, so the maximum prefers present values.
     """
     values = list(BAR_VALUES) + list(extra)
-    winner = F.max(
-        F.struct(
-            (-F.col("priority")).alias("neg_priority"),
-            F.col("ingestion_date"),
-            F.col("run_id"),
-            F.col("close").alias("close_key"),
-            F.col("volume").alias("volume_key"),
-            *[F.col(c) for c in values],
-        )
-    ).alias("w")
-    return bars.groupBy("ticker", "price_date").agg(winner).select(
+    return bars.groupBy("ticker", "price_date").agg(_winner(values)).select(
         "ticker", "price_date", *[F.col(f"w.{c}").alias(c) for c in values]
     )
 
 
+def last_closes(bars: DataFrame) -> DataFrame:
+    """The surviving close of each ticker's last day in ``bars``, in one aggregation that keeps a row per ticker."""
+    last = bars.where("price_date is not null").groupBy("ticker").agg(_winner(["close"], F.col("price_date").alias("day")))
+    return last.select("ticker", F.col("w.day").alias("price_date"), "w.close")
+
+
 def with_daily_return(bars: DataFrame, price: Column | None = None) -> DataFrame:
     """Add ``daily_return`` against the ticker's previous row, across date gaps.
 

@@ -7,12 +7,14 @@ order and returns are taken on the surviving rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.constants import ASSET_CLASS_FUNDS, BENCHMARK, RISK_TIERS
+from marketfold.constants import ASSET_CLASS_FUNDS, BENCHMARK, RISK_TIERS, TRADING_DAYS
 from marketfold.functions import canonical_ticker, date_key
-from marketfold.operators.merge import merge_bars, tag_source
+from marketfold.operators.merge import last_closes, merge_bars, tag_source
 from marketfold.plans.publish import publish
 from marketfold.sources.raw import read_table
 
@@ -29,14 +31,30 @@ def fact_prices(
     Nightly rows of the ``exclude`` tickers (the benchmark) are left out; the
     funds stay, as the nightly feed carries them next to the stocks.
     """
-    return merge_bars(
-        [
-            tag_source(history, 1),
-            tag_source(nightly.where(~F.col("ticker").isin(*exclude)), 2, run_id=True),
-        ],
-        with_year=True,
-        earlier=earlier,
-    )
+    return merge_bars(stock_sources(history, nightly, exclude), with_year=True, earlier=earlier)
+
+
+def stock_sources(history: DataFrame, nightly: DataFrame, exclude: tuple[str, ...] = (BENCHMARK,)) -> list[DataFrame]:
+    """The two feeds of the price fact, tagged for the merge."""
+    return [tag_source(history, 1), tag_source(nightly.where(~F.col("ticker").isin(*exclude)), 2, run_id=True)]
+
+
+def recent_prices(history: DataFrame, nightly: DataFrame, n: int = TRADING_DAYS) -> DataFrame:
+    """The rows of ``fact_prices`` that reports on the present need, without merging the years before them.
+
+    These are the rows of the latest year and of the newest ``n`` market-wide
+    trading dates. Of everything older, one close per ticker is aggregated,
+    against which its first return is taken.
+    """
+    days = reduce(DataFrame.unionByName, [s.select("price_date") for s in stock_sources(history, nightly)]).distinct()
+    newest = days.orderBy(F.desc("price_date")).limit(n)
+    start = newest.agg(F.least(F.min("price_date"), F.trunc(F.max("price_date"), "year"))).first()[0]
+    if start is None:
+        return fact_prices(history, nightly)
+    first = F.lit(start).cast("timestamp_ntz")
+    old = stock_sources(history.where(F.col("date") < first), nightly.where(F.col("date") < first))
+    earlier = last_closes(reduce(DataFrame.unionByName, old))
+    return fact_prices(history.where(F.col("date") >= first), nightly.where(F.col("date") >= first), earlier=earlier)
 
 
 def fact_benchmark(history: DataFrame, nightly: DataFrame, ticker: str = BENCHMARK) -> DataFrame:
@@ -188,6 +206,10 @@ def load_fact_prices(spark: SparkSession, root: str) -> DataFrame:
     return fact_prices(read_table(spark, root, "history_bars"), read_table(spark, root, "nightly_bars"))
 
 
+def load_recent_prices(spark: SparkSession, root: str) -> DataFrame:
+    return recent_prices(read_table(spark, root, "history_bars"), read_table(spark, root, "nightly_bars"))
+
+
 def load_fact_benchmark(spark: SparkSession, root: str) -> DataFrame:
     return fact_benchmark(read_table(spark, root, "benchmark_history"), read_table(spark, root, "nightly_bars"))
 

@@ -86,55 +86,56 @@ def training_table(features: DataFrame) -> DataFrame:
     return features.dropna(subset=[*FEATURES, LABEL])
 
 
+def _deviation(values: Column) -> Column:
+    """Annualised sample deviation of an array, from its mean in a second pass over it."""
+
+    def total(array: Column) -> Column:
+        return F.aggregate(array, F.lit(0.0), lambda t, x: t + x)
+
+    mean = F.try_divide(total(values), F.size(values))
+    squares = total(F.transform(values, lambda x: (x - mean) * (x - mean)))
+    return F.sqrt(F.try_divide(squares, F.size(values) - 1)) * F.sqrt(F.lit(252.0))
+
+
 def lookahead_audit(panel: DataFrame, training: DataFrame, feature_rows: int = 21, label_rows: int = 30) -> DataFrame:
     """Recompute vol_21 and the label of every training row by a separate route.
 
-    Instead of window frames, each training row is joined to the panel rows
-    at the row offsets its windows cover (an equi-join on a per-ticker row
-    index), and the statistics are aggregated per training row. The label
-    window must start after the feature window ends.
+    Each row gets the numbered rows around it as one array. The numbers, not
+    the frame, decide which of them belong to the feature and which to the
+    label window, and both deviations are computed from the values themselves.
+    The label window must start after the feature window ends. Every row is
+    shuffled once, without its neighbours.
     """
-    idx = panel.withColumn("idx", F.row_number().over(Window.partitionBy("ticker").orderBy("price_date")))
-    target = training.select("ticker", "price_date", "vol_21", LABEL).join(
-        idx.select("ticker", "price_date", "idx"), ["ticker", "price_date"]
-    )
-    offsets = F.explode(F.sequence(F.lit(1 - feature_rows), F.lit(label_rows))).alias("off")
-    spread = target.select("*", offsets).withColumn("src", F.col("idx") + F.col("off"))
-    src = idx.select("ticker", F.col("idx").alias("src"), F.col("price_date").alias("d"), F.col("daily_return").alias("r"))
-    joined = spread.join(src, ["ticker", "src"])
-    is_feat = F.col("off") <= 0
-    agg = joined.groupBy("ticker", "price_date").agg(
-        F.first("vol_21").alias("vol_21"),
-        F.first(LABEL).alias("label"),
-        F.min(F.when(is_feat, F.col("d"))).alias("feature_start"),
-        F.max(F.when(is_feat, F.col("d"))).alias("feature_end"),
-        F.min(F.when(~is_feat, F.col("d"))).alias("label_start"),
-        F.max(F.when(~is_feat, F.col("d"))).alias("label_end"),
-        (F.stddev_samp(F.when(is_feat, F.col("r"))) * F.sqrt(F.lit(252.0))).alias("vol_21_re"),
-        (F.stddev_samp(F.when(~is_feat, F.col("r"))) * F.sqrt(F.lit(252.0))).alias("label_re"),
-        F.count_if(is_feat).alias("n_feat"),
-        F.count_if(~is_feat).alias("n_label"),
+    checked = training.select("ticker", "price_date", "vol_21", F.col(LABEL).alias("label"), F.lit(True).alias("checked"))
+    series = Window.partitionBy("ticker").orderBy("price_date")
+    numbered = panel.select(*PANEL_COLUMNS).join(checked, ["ticker", "price_date"], "left").withColumn("idx", F.row_number().over(series))
+    near = F.collect_list(F.struct("idx", "price_date", "daily_return")).over(series.rowsBetween(-feature_rows, label_rows + 1))
+    around = numbered.withColumn("near", near).where("checked")
+
+    def rows(first: int, last: int) -> Column:
+        return F.filter("near", lambda x: (x["idx"] - F.col("idx")).between(first, last))
+
+    windows = around.select("ticker", "price_date", "vol_21", "label", rows(1 - feature_rows, 0).alias("f"), rows(1, label_rows).alias("l"))
+    found = windows.select(
+        "ticker",
+        "price_date",
+        "vol_21",
+        "label",
+        F.array_min("f.price_date").alias("feature_start"),
+        F.array_max("f.price_date").alias("feature_end"),
+        F.array_min("l.price_date").alias("label_start"),
+        F.array_max("l.price_date").alias("label_end"),
+        F.abs(_deviation(F.col("f.daily_return")) - F.col("vol_21")).alias("vol_21_diff"),
+        F.abs(_deviation(F.col("l.daily_return")) - F.col("label")).alias("label_diff"),
+        ((F.size("f") == feature_rows) & (F.size("l") == label_rows)).alias("full"),
     )
-    vol_diff = F.abs(F.col("vol_21_re") - F.col("vol_21"))
-    label_diff = F.abs(F.col("label_re") - F.col("label"))
     passed = (
         (F.col("label_start") > F.col("feature_end"))
-        & (F.col("n_feat") == feature_rows)
-        & (F.col("n_label") == label_rows)
-        & _within_tolerance(vol_diff, F.col("vol_21"))
-        & _within_tolerance(label_diff, F.col("label"))
-    )
-    return agg.select(
-        "ticker",
-        "price_date",
-        "feature_start",
-        "feature_end",
-        "label_start",
-        "label_end",
-        vol_diff.alias("vol_21_diff"),
-        label_diff.alias("label_diff"),
-        F.coalesce(passed, F.lit(False)).alias("passed"),
+        & F.col("full")
+        & _within_tolerance(F.col("vol_21_diff"), F.col("vol_21"))
+        & _within_tolerance(F.col("label_diff"), F.col("label"))
     )
+    return found.withColumn("passed", F.coalesce(passed, F.lit(False))).drop("vol_21", "label", "full")
 
 
 def split_cutoff(training: DataFrame, q: float = 0.8) -> DataFrame:

@@ -8,6 +8,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketfold.functions import canonical_ticker, match_key
@@ -137,6 +138,33 @@ def test_lookahead_audit_passes_every_row(spark):
     audit = features.lookahead_audit(panel, training)
     assert audit.count() == training.count()
     assert audit.where(~F.col("passed")).count() == 0
+    first = audit.orderBy("ticker", "price_date").first()
+    assert (first.price_date - first.feature_start).days == 20 and first.feature_end == first.price_date
+    assert (first.label_start - first.price_date).days == 1 and (first.label_end - first.price_date).days == 30
+
+
+def test_lookahead_audit_finds_labels_that_overlap_the_features(spark):
+    rng = np.random.default_rng(3)
+    rows = [("AGG", D(2020, 1, 1) + dt.timedelta(days=i), float(r)) for i, r in enumerate(rng.normal(0, 0.01, 200))]
+    panel = spark.createDataFrame(rows, "ticker string, price_date date, daily_return double")
+    early = features.rolling_features(panel).withColumn("target_fwd_vol_30", F.lag("target_fwd_vol_30").over(Window.orderBy("price_date")))
+    audit = features.lookahead_audit(panel, features.training_table(early))
+    assert audit.count() > 0 and audit.where("passed").count() == 0
+
+
+def test_recent_prices_are_the_end_of_the_fact(spark):
+    """GONE stopped long ago, RARE has its last close before the window two years back, in two versions."""
+    hist = [_hist("ABC", T(y, m, 3), 10.0 * m + y - 2000) for y in (2021, 2022, 2023, 2024) for m in (1, 4, 7, 10)]
+    hist += [_hist("GONE", T(2021, 2, 1), 5.0), _hist("RARE", T(2022, 4, 3), 8.0), _hist("RARE", T(2024, 7, 3), 6.0)]
+    nightly = [_night("RARE", T(2022, 4, 3), 99.0, "r-b000000", "2024-10-04"), _night("SPY", T(2024, 12, 31), 1.0, "r-b000000", "2024-12-31")]
+    feeds = _bars(spark, HISTORY_BARS, hist), _bars(spark, NIGHTLY_BARS, nightly)
+    whole = curate.fact_prices(*feeds)
+    for n, start in ((2, "2024-01-01"), (6, "2023-07-03"), (99, "2021-01-01")):
+        recent = curate.recent_prices(*feeds, n=n)
+        assert sorted(recent.collect()) == sorted(whole.where(F.col("price_date") >= start).collect())
+    rare = curate.recent_prices(*feeds, n=2).where("ticker = 'RARE'").collect()
+    assert [r.daily_return for r in rare] == [pytest.approx(6 / 8 - 1)]
+    assert curate.recent_prices(*(f.limit(0) for f in feeds)).count() == 0
 
 
 def test_time_split_interpolated_cutoff(spark):
