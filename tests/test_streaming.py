@@ -169,6 +169,11 @@ def test_an_empty_run_fails_once_beside_complete_runs(spark, scratch):
         nightly.ingest_nightly(spark, landing, raw, ckpt)
     assert nightly.read_raw(spark, raw).count() == 2  # the run beside it was appended
     assert nightly.ingest_nightly(spark, landing, raw, ckpt).count() == 2  # and the next start goes on
+    _empty_file(spark, "20241205T210000Z-b000001", landing)  # an empty batch that comes after its run's rows
+    _empty_file(spark, "20241204T210000Z-b000001", landing)  # more of a run that was reported already
+    assert nightly.ingest_nightly(spark, landing, raw, ckpt).count() == 2
+    noted = spark.read.parquet(f"{ckpt}-noted-runs").groupBy("start").count().orderBy("start").collect()
+    assert [r["count"] for r in noted] == [1, 2, 2]  # each start notes the runs of new files alone
 
 
 def test_reject_lists_follow_a_run_over_its_batches(spark, scratch):
