@@ -224,7 +224,7 @@ def load_dim_security(spark: SparkSession, root: str) -> DataFrame:
 
 def build_fact_prices(spark: SparkSession, root: str) -> DataFrame:
     """Merged daily stock prices with returns, published partitioned by year."""
-    return publish(load_fact_prices(spark, root), "fact_prices", partition_by=("year",))
+    return publish(load_fact_prices(spark, root), "fact_prices", partition_by=("year",), series=("ticker", "price_date"))
 
 
 def build_fact_benchmark(spark: SparkSession, root: str) -> DataFrame:

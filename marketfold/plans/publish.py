@@ -27,10 +27,20 @@ def run_folder(base: str) -> str:
     return f"{base}/run-{uuid.uuid4().hex[:12]}"
 
 
-def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (), location: str | None = None) -> DataFrame:
-    """Replace catalog table ``name`` by ``df`` and return what was written."""
+def publish(
+    df: DataFrame,
+    name: str,
+    partition_by: Sequence[str] = (),
+    location: str | None = None,
+    series: Sequence[str] = (),
+    buckets: int = 16,
+) -> DataFrame:
+    """Replace catalog table ``name`` by ``df`` and return what was written.
+
+    With ``series`` (a key and its order), the table is bucketed by the key.
+    """
     path = run_folder(table_location(df, "tables", name, location))
-    write_curated(df, name, path, partition_by)
+    write_curated(df, name, path, partition_by, series, buckets)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -84,12 +84,25 @@ def register_snapshots(spark: SparkSession, name: str, area: str, schema: str, p
         spark.sql(f"ALTER TABLE {name} ADD PARTITION (ingestion_date = '{day}') LOCATION '{path}/ingestion_date={day}'")
 
 
-def write_curated(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a curated or result table as a whole and register it under ``name``."""
-    if partition_by:
+def write_curated(
+    df: DataFrame, name: str, path: str, partition_by: Sequence[str] = (), series: Sequence[str] = (), buckets: int = 16
+) -> None:
+    """Overwrite a curated or result table as a whole and register it under ``name``.
+
+    ``series`` names the key of the table's series and then their order, such
+    as ticker and date. Each partition is then dealt into ``buckets`` files by
+    the key, and windows or joins over the table's series need no shuffle. One
+    task reads a bucket of all partitions: larger tables need more buckets.
+    """
+    writers = df
+    if series:
+        writers = df.repartition(buckets, series[0])  # each task holds one bucket
+    elif partition_by:
         # Deals rows to as many writers as a partition needs instead of a small file from each task.
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("path", path)
+        writers = df.hint("rebalance", *partition_by)
+    writer = writers.write.mode("overwrite").option("partitionOverwriteMode", "static").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if series:
+        writer = writer.bucketBy(buckets, series[0]).sortBy(*series)
     writer.format("parquet").saveAsTable(name)

@@ -15,6 +15,7 @@ from marketfold.functions import canonical_ticker, match_key
 from marketfold.operators.minvar import solve_min_variance
 from marketfold.operators.rolling import equity_curve
 from marketfold.plans import backtest, curate, features, ingest, profiles, risk, screener
+from marketfold.plans.publish import publish
 from marketfold.schemas import FUND_HISTORY, FUNDAMENTALS, HISTORY_BARS, INVESTOR_ANSWERS, NIGHTLY_BARS
 
 D = dt.date
@@ -422,3 +423,15 @@ def test_distributed_rank_matches_brute_force(spark):
     assert both == got
     before = {r.k: r.before for r in rows_before(weighted, "k", weight="n", partitions=3).collect()}
     assert before == {1: 0, 3: 5, 7: 11}
+
+
+def test_windows_over_the_published_prices_need_no_shuffle(spark, scratch):
+    hist = [_hist(t, T(y, 1, d), float(d)) for t in ("ABC", "XYZ") for y in (2023, 2024) for d in (2, 3, 4)]
+    prices = curate.fact_prices(_bars(spark, HISTORY_BARS, hist), _bars(spark, NIGHTLY_BARS, []))
+    written = publish(prices, "made_up_prices", ("year",), scratch, series=("ticker", "price_date"), buckets=4)
+    assert sorted(written.collect()) == sorted(prices.collect())
+    before = F.lag("close").over(Window.partitionBy("ticker").orderBy("price_date"))
+    moved = spark.table("made_up_prices").select("ticker", "price_date", "close", before.alias("before"))
+    assert moved.where("before is not null").count() == 10
+    assert "Exchange" not in moved._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in written.select(before)._jdf.queryExecution().executedPlan().toString()
