@@ -195,3 +195,26 @@ def test_reject_lists_follow_a_run_over_its_batches(spark, scratch):
     _land(spark, [_night("ABC", 2, 10.0, f"{run}-b000000", "2024-12-03")], f"{other}/landing")
     nightly.ingest_nightly(spark, f"{other}/landing", f"{other}/raw", f"{other}/ckpt", table="raw_made_up_bars")
     assert spark.table("raw_made_up_bars").count() == 1
+
+
+def test_many_small_files_take_one_micro_batch(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "quality", "ckpt"))
+    os.mkdir(landing)
+
+    def land(run_id, closes, name):
+        rows = [("ABC", T(2024, 12, 2), 10.0, 10.0, 10.0, c, None, 100, run_id, "2024-12-03") for c in closes]  # made-up bars
+        columns = {f.name: [r[i] for r in rows] for i, f in enumerate(NIGHTLY_BARS.fields) if f.name != "adj_close"}
+        pq.write_table(pa.table(columns), f"{landing}/{name}.parquet")
+
+    for k in range(600):
+        land(f"20241203T210000Z-b{k:06}", [10.0], k)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    assert nightly.stream_bar_quality(spark, landing, out, ckpt).count() == 600
+    assert [f for f in os.listdir(f"{ckpt}/commits") if not f.startswith(".")] == ["0"]
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+    land("20241203T210000Z-b000007", [10.0, None], "again")  # a batch that landed again counts once, as it is now
+    found = {r.run_id: r for r in nightly.stream_bar_quality(spark, landing, out, ckpt).collect()}
+    assert len(found) == 600 and (found["20241203T210000Z-b000007"].rows, found["20241203T210000Z-b000007"].null_close) == (2, 1)
