@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketfold.plans.curate import conform_constituents, dim_date, load_fact_prices
+from marketfold.operators.peers import closest_peers
+from marketfold.plans.curate import conform_constituents, dim_date, load_fact_prices, load_recent_prices
 from marketfold.plans.ingest import run_of
 from marketfold.plans.publish import publish
 from marketfold.plans.screener import trailing_bounds
@@ -96,24 +97,14 @@ def momentum_groups(prices: DataFrame, history: DataFrame, lookback: int = 126,
 def similar_stocks(prices: DataFrame, history: DataFrame, peers: int = 5, min_days: int = 126) -> DataFrame:
     """The ``peers`` index members whose daily returns went most alike with each member's over the trailing year.
 
-    Pairs are built from the current members only, so their number rests on
-    the index's size and not on the price history. Returns of -1 or less come
-    from bad bars and are left out.
+    Only current members are compared. Returns of -1 or less come from bad
+    bars and are left out.
     """
     bounds = trailing_bounds(prices)
     window = F.col("price_date").between(bounds.select("window_start").scalar(), bounds.select("window_end").scalar())
     members = history.where("is_current").select("ticker").distinct()
-    returns = materialize(prices.where(window & (F.col("daily_return") > -1)).join(members, "ticker", "left_semi").select("ticker", "price_date", "daily_return"))
-    other = returns.select(F.col("ticker").alias("peer"), "price_date", F.col("daily_return").alias("peer_return"))
-    pairs = returns.join(other, "price_date").where(F.col("ticker") < F.col("peer")).groupBy("ticker", "peer").agg(
-        F.try_divide(F.covar_pop("daily_return", "peer_return"), F.stddev_pop("daily_return") * F.stddev_pop("peer_return")).alias("correlation"),
-        F.count("*").alias("common_days"),
-        ((F.min("daily_return") < F.max("daily_return")) & (F.min("peer_return") < F.max("peer_return"))).alias("both_move"),
-    )
-    found = materialize(pairs.where((F.col("common_days") >= min_days) & F.col("both_move")).drop("both_move"))
-    both_ways = found.unionByName(found.select(F.col("peer").alias("ticker"), F.col("ticker").alias("peer"), "correlation", "common_days"))
-    rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer"))
-    return both_ways.withColumn("peer_rank", rank).where(F.col("peer_rank") <= peers).select("ticker", "peer_rank", "peer", "correlation", "common_days")
+    returns = prices.where(window & (F.col("daily_return") > -1)).join(members, "ticker", "left_semi")
+    return closest_peers(materialize(returns.select("ticker", "price_date", "daily_return")), peers, min_days)
 
 
 def close_settlement_by_age(nightly: DataFrame) -> DataFrame:
@@ -159,7 +150,8 @@ def build_momentum_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def build_similar_stocks(spark: SparkSession, root: str) -> DataFrame:
     """Five closest movers of every index member."""
-    return similar_stocks(materialize(load_fact_prices(spark, root)), security_history(read_table(spark, root, "constituents")))
+    prices = materialize(load_recent_prices(spark, root).select("ticker", "price_date", "daily_return"))
+    return similar_stocks(prices, security_history(read_table(spark, root, "constituents")))
 
 
 def build_close_settlement_by_age(spark: SparkSession, root: str) -> DataFrame:

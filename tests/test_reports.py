@@ -244,6 +244,25 @@ def test_similar_stocks(spark):
     assert market.similar_stocks(prices, history, min_days=11).count() == 0
 
 
+def test_peers_are_found_across_blocks(spark, monkeypatch):
+    """Forty made-up stocks, half of them copies of the others, compared in several blocks with missing days."""
+    import numpy as np
+
+    from marketfold.operators import peers
+
+    monkeypatch.setattr(peers, "BLOCK", 7)
+    values = np.random.default_rng(5).normal(0, 0.01, (20, 30))
+    series = {f"{c}{k:02}": np.where(np.arange(30) % 11 == k % 11, np.nan, v) for k, v in enumerate(values) for c in "AB"}
+    rows = [(t, D(2024, 1, d + 1), float(v)) for t, s in series.items() for d, v in enumerate(s) if v == v]
+    found = peers.closest_peers(spark.createDataFrame(rows, "ticker string, price_date date, daily_return double"), 4, 20).collect()
+    expected = {}
+    for t, s in series.items():
+        both = {o: ~np.isnan(s) & ~np.isnan(v) for o, v in series.items() if o != t}
+        r = {o: round(float(np.corrcoef(s[b], series[o][b])[0, 1]), 9) for o, b in both.items()}
+        expected |= {(t, k + 1): (o, r[o]) for k, o in enumerate(sorted(r, key=lambda o: (-r[o], o))[:4])}
+    assert {(r.ticker, r.peer_rank): (r.peer, round(r.correlation, 9)) for r in found} == expected
+
+
 def test_stress_losses(spark):
     """Five days with one fall of the benchmark by half; the sixth mixes adjusted and other prices."""
     days = [D(2024, 1, d) for d in range(2, 8)]
