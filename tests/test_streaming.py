@@ -218,3 +218,15 @@ def test_many_small_files_take_one_micro_batch(spark, scratch):
     land("20241203T210000Z-b000007", [10.0, None], "again")  # a batch that landed again counts once, as it is now
     found = {r.run_id: r for r in nightly.stream_bar_quality(spark, landing, out, ckpt).collect()}
     assert len(found) == 600 and (found["20241203T210000Z-b000007"].rows, found["20241203T210000Z-b000007"].null_close) == (2, 1)
+
+
+def test_snapshots_are_registered_together(spark, scratch, monkeypatch):
+    from marketfold.sources.landing import register_snapshots
+
+    days = [f"2024-12-{d:02}" for d in range(2, 8)]
+    write_snapshot(spark.createDataFrame([("ABC", d) for d in days], "ticker string, ingestion_date string"), f"{scratch}/bars")
+    asked, sql = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: asked.append(text) or sql(self, text, *a, **k))
+    for _ in range(2):
+        register_snapshots(spark, "raw_made_up_days", scratch, "ticker string, ingestion_date string", f"{scratch}/bars", days)
+    assert len(asked) == 6 and spark.table("raw_made_up_days").count() == 6
