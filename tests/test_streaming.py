@@ -230,3 +230,27 @@ def test_snapshots_are_registered_together(spark, scratch, monkeypatch):
     for _ in range(2):
         register_snapshots(spark, "raw_made_up_days", scratch, "ticker string, ingestion_date string", f"{scratch}/bars", days)
     assert len(asked) == 6 and spark.table("raw_made_up_days").count() == 6
+
+
+def test_many_small_files_are_parsed_together():
+    """All files of a batch come out as one; a column that a file lacks is named by a folder or null, and a file without bytes holds no rows."""
+    import io
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from marketfold.streaming.nightly import NIGHTLY_COLUMNS, parse_bars
+
+    def content(columns: dict) -> bytes:
+        file = io.BytesIO()
+        pq.write_table(pa.table(columns), file)
+        return file.getvalue()
+
+    # Tickers and prices are made up for the test.
+    files = [content({"close": [float(i)], "ticker": [f"T{i}"]}) for i in range(50)] + [b""]
+    paths = [f"file:/landing/run_id=r%3A{i}/bars.parquet" for i in range(len(files))]
+    (rows,) = parse_bars(iter([pa.record_batch({"path": paths, "content": files})]))
+    assert rows.schema.names == NIGHTLY_COLUMNS
+    assert rows["ticker"].to_pylist() == [f"T{i}" for i in range(50)] and rows["close"].to_pylist() == [float(i) for i in range(50)]
+    assert rows["run_id"].to_pylist() == [f"r:{i}" for i in range(50)]
+    assert rows["volume"].null_count == rows["date"].null_count == 50
