@@ -254,3 +254,39 @@ def test_many_small_files_are_parsed_together():
     assert rows["ticker"].to_pylist() == [f"T{i}" for i in range(50)] and rows["close"].to_pylist() == [float(i) for i in range(50)]
     assert rows["run_id"].to_pylist() == [f"r:{i}" for i in range(50)]
     assert rows["volume"].null_count == rows["date"].null_count == 50
+
+
+def test_the_fact_is_built_while_files_land(spark, scratch, monkeypatch):
+    import threading
+
+    landing, raw, fact, ckpt = (os.path.join(scratch, p) for p in ("landing", "raw", "fact", "ckpt"))
+    history = spark.createDataFrame([("ABC", T(2023, 12, 29), 10.0, 10.0, 10.0, 10.0, 1.0, "2024-01-03")], HISTORY_BARS)
+    _land(spark, [_night("ABC", 2, 12.0, "20241203T210000Z-b000000", "2024-12-03")], landing)
+    landed, waited = threading.Event(), []
+    build, land = nightly.initialize_fact, nightly.land_batch
+
+    def late_build(*args):
+        waited.append(landed.wait(60))
+        build(*args)
+
+    def noted_land(*args):
+        land(*args)
+        landed.set()
+
+    monkeypatch.setattr(nightly, "initialize_fact", late_build)
+    monkeypatch.setattr(nightly, "land_batch", noted_land)
+    got = nightly.refresh_prices(spark, history, landing, raw, fact, ckpt, initialize=True)
+    assert waited == [True]
+    returns = {r.year: r.daily_return for r in got.collect()}
+    assert returns.keys() == {2023, 2024} and returns[2023] is None and abs(returns[2024] - 0.2) < 1e-12
+
+
+def test_a_written_fact_leaves_no_second_copy(spark, scratch):
+    def kept():
+        return set(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+
+    history = spark.createDataFrame([("ABC", T(y, 1, 2), 10.0, 10.0, 10.0, 10.0, 1.0, "2024-01-03") for y in (2022, 2023)], HISTORY_BARS)
+    before = kept()
+    nightly.initialize_fact(spark, history, f"{scratch}/fact")
+    assert kept() <= before
+    assert sorted(r.year for r in spark.read.parquet(f"{scratch}/fact-year-ends").collect()) == [2022, 2023]
