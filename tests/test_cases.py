@@ -7,12 +7,13 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketfold.functions import canonical_ticker, match_key
-from marketfold.operators.minvar import solve_min_variance
+from marketfold.operators.minvar import solve_batches, solve_min_variance
 from marketfold.operators.rolling import equity_curve
 from marketfold.plans import backtest, curate, features, ingest, profiles, risk, screener
 from marketfold.plans.publish import publish
@@ -230,6 +231,22 @@ def test_min_variance_examples_and_brute_force():
         assert np.all(got >= lo - 1e-9) and np.all(got <= hi + 1e-9) and got.sum() == pytest.approx(1.0)
 
 
+def test_many_allocation_problems_are_solved_together(monkeypatch):
+    """Each assignment of bounds is one call for all open problems; an infeasible problem fails alone."""
+    rng = np.random.default_rng(5)
+    returns = rng.normal(size=(400, 60, 5))
+    cov = np.einsum("mti,mtj->mij", returns, returns) / 60
+    lo, hi = rng.choice([0.0, 0.1], (400, 5)), rng.choice([0.3, 0.6], (400, 5))
+    lo[7] = 0.3
+    alone = [solve_min_variance(*problem) for problem in zip(cov, lo, hi)]
+    calls, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda *a: calls.append(1) or solve(*a))
+    (found,) = solve_batches(iter([pd.DataFrame({"id": range(400), "cov": [*cov.reshape(400, 25)], "lo": [*lo], "hi": [*hi]})]))
+    assert len(calls) < 3**5
+    assert [i for i, status in enumerate(found["status"]) if status == "failed"] == [7] and found["weights"][7] is None
+    assert all(np.allclose(w, a, atol=1e-12) for w, a in zip(found["weights"], alone) if a is not None)
+
+
 def test_min_variance_job_on_rows(spark):
     cov = spark.createDataFrame(
         [(D(2020, 1, 31), a, b, v) for a, b, v in (("SPY", "SPY", 0.01), ("SPY", "AGG", 0.0), ("AGG", "SPY", 0.0), ("AGG", "AGG", 0.04))],
